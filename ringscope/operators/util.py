@@ -1,8 +1,11 @@
-"""Small helpers shared by operators: size-checked broadcast, checkpoints."""
+"""Small helpers shared by operators: size-checked broadcast, step tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import contextlib
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringscope.session import checkpoint_root
@@ -22,11 +25,57 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: write to the shared folder and cut lineage.
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
+class StepTables:
+    """Writes intermediate results of an iterative job as Parquet tables in
+    the shared checkpoint folder and reads them back.
 
-    Used inside iterative jobs so that a lost executor re-reads the last
-    written step instead of recomputing every iteration.
+    Reading a written step cuts the lineage (a lost executor re-reads the
+    last step instead of recomputing every iteration), computes the step
+    once (a reliable RDD checkpoint computes it twice), and gives the
+    planner the real size of the step for its join choices. ``close``
+    removes the folder this object created, and only that folder.
     """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = f"{checkpoint_root(spark)}/ringscope-steps/{name}-{uuid.uuid4().hex[:12]}"
+        self._n = 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{self._n:05d}"
+        self._n += 1
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        _delete(self.spark, self.root)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint for one-off reuse of an expensive frame."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextlib.contextmanager
+def fixed_plans(spark: SparkSession):
+    """Run an iterative job with adaptive query execution off.
+
+    Each step reads the previous step's written table, so sizes are known
+    up front and the static planner already picks broadcast joins for small
+    sides; re-planning every step adaptively made the per-step planning
+    cost grow with the number of steps.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

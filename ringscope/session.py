@@ -24,6 +24,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Iterative graph jobs write one checkpoint per step; let Spark delete
+    # the files of steps that are no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -66,3 +70,16 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared checkpoint root, unique to this call."""
     base = checkpoint_root(spark)
     return "/".join([base, "ringscope", *parts, uuid.uuid4().hex[:12]])
+
+
+def warehouse_dir(spark: SparkSession) -> str:
+    """Root of the tables the library publishes.
+
+    ``spark.ringscope.warehouse`` names it explicitly; otherwise it is a
+    fixed folder under the shared checkpoint root, so that successive jobs of
+    one application replace each other's versions.
+    """
+    configured = spark.conf.get("spark.ringscope.warehouse", None)
+    if configured:
+        return configured.rstrip("/")
+    return checkpoint_root(spark) + "/ringscope-tables"
