@@ -116,7 +116,7 @@ def top_risk_nodes(top_sellers: DataFrame, warehouses: DataFrame) -> DataFrame:
 
 def top_risk_edges(preview: DataFrame, nodes: DataFrame) -> DataFrame:
     """Previewed edges with both ends in the sample; limit applied first."""
-    return induced_edges(preview.select("src", "dst"), nodes).distinct()
+    return induced_edges(preview.select("src", "dst"), nodes).select("src", "dst").distinct()
 
 
 def ring_nodes(flagged: DataFrame, name_chars: int = 14) -> DataFrame:
@@ -127,4 +127,4 @@ def ring_nodes(flagged: DataFrame, name_chars: int = 14) -> DataFrame:
 
 
 def ring_edges(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    return induced_edges(pairs.select("src", "dst"), nodes)
+    return induced_edges(pairs.select("src", "dst"), nodes).select("src", "dst")

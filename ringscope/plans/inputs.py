@@ -73,6 +73,8 @@ FROM cur a JOIN cur b ON a.bank_account = b.bank_account AND a.node_id < b.node_
 """
 
 
-def with_risk(select_sql: str) -> str:
-    """Wrap a query over ``r`` (the risk table) with its definition."""
-    return f"WITH r AS ({SELLER_RISK_MASTER_SQL})\n{select_sql}"
+def with_risk(select_sql: str, ctes: str = "") -> str:
+    """Wrap a query over ``r`` (the risk table) with its definition and any
+    further common table expressions ``ctes`` (``name AS (...), ...``)."""
+    extra = f",\n{ctes}" if ctes else ""
+    return f"WITH r AS ({SELLER_RISK_MASTER_SQL}){extra}\n{select_sql}"
