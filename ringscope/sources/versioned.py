@@ -32,12 +32,12 @@ VERSION_SCHEMA = T.StructType([
 ])
 
 
-def _log_path(root: str) -> str:
+def log_path(root: str) -> str:
     return f"{root.rstrip('/')}/{VERSION_LOG}"
 
 
 def version_log(spark: SparkSession, root: str) -> DataFrame | None:
-    path = _log_path(root)
+    path = log_path(root)
     if not path_exists(spark, path):
         return None
     return spark.read.schema(VERSION_SCHEMA).parquet(path)
@@ -79,7 +79,7 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
         [(version, tag, sorted(tables), location,
           dt.datetime.now(dt.timezone.utc))],
         VERSION_SCHEMA)
-    pointer.coalesce(1).write.mode("append").parquet(_log_path(root))
+    pointer.coalesce(1).write.mode("append").parquet(log_path(root))
     return version
 
 
