@@ -58,13 +58,17 @@ def graph_size(nodes: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def approx_graph_size(nodes: DataFrame, orders: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimates of the node and distinct-edge counts; no
-    distinct step and no shuffle of ids, only one sketch per task."""
-    n = nodes.agg(F.approx_count_distinct("node_id", rsd).cast("long")
-                  .alias("approximate_nodes"))
+    """Node count and a HyperLogLog++ estimate of the distinct-edge count.
+
+    ``nodes`` already holds one row per id, so its size is a plain count
+    (no distinct step). The edge estimate needs no shuffle of pairs, only
+    one sketch per task; an unordered pair enters the sketch as one 64-bit
+    hash of its ordered ends, which is cheaper than a struct.
+    """
+    n = nodes.agg(F.count(F.lit(1)).cast("long").alias("approximate_nodes"))
     pair = F.when(F.col("src").isNotNull() & F.col("dst").isNotNull()
                   & (F.col("src") != F.col("dst")),
-                  F.struct(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")))
+                  F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst")))
     e = orders.agg(F.approx_count_distinct(pair, rsd).cast("long").alias("approximate_edges"))
     return n.crossJoin(e)
 

@@ -58,9 +58,17 @@ class StepTables:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint for one-off reuse of an expensive frame."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once, write it below the shared checkpoint folder and
+    return the written table, cutting its lineage.
+
+    Unlike a reliable ``checkpoint()``, which runs the plan a second time to
+    write it, the data is computed a single time; a lost executor re-reads
+    the files instead of recomputing earlier steps.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/ringscope-steps/frame-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 @contextlib.contextmanager
