@@ -41,3 +41,18 @@ def test_alert_digest_window_has_no_upper_bound(spark):
         (3, "High-risk sellers in system: 3. Check FRAUD_ALERT_LOG for details.")]
     empty = spark.createDataFrame([], schemas.FRAUD_ALERT_LOG)
     assert alert_digest(empty, as_of).collect()[0]["alert_count"] == 0
+
+
+def test_approximate_counts_within_bounds(spark, tables_dir):
+    from ringscope.plans import network_views as nv
+    exact = {r["node_id"]: r["degree"] for r in nv.warehouse_degrees(spark, tables_dir).collect()}
+    approx = {r["node_id"]: r["approx_sellers"]
+              for r in nv.approx_warehouse_seller_counts(spark, tables_dir).collect()}
+    assert approx.keys() == exact.keys()
+    for node, d in exact.items():
+        assert abs(approx[node] - d) <= max(0.05 * d, 2)
+        assert (approx[node] == 0) == (d == 0)
+    size = nv.network_size(spark, tables_dir).collect()[0]
+    est = nv.approx_network_size(spark, tables_dir).collect()[0]
+    assert abs(est["approximate_nodes"] - size["node_count"]) <= 0.02 * size["node_count"]
+    assert abs(est["approximate_edges"] - size["edge_count"]) <= 0.02 * size["edge_count"]
