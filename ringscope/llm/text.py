@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
 
+# Words parted by ASCII white space, for Spark's regular expressions.
+SPACED_WORD = r"[^\x20\x09-\x0D]+"
+
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
