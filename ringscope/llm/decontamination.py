@@ -19,14 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringscope.llm.filters import bits_of, known
 from ringscope.llm.text import ALPHANUMERIC, Words, blocks, mix, words
 from ringscope.operators.util import StepTables
 
 PASSAGE = 10
 RUN = 5
-# Size of the broadcast filter, however many items there are. A full filter only
-# lets more fingerprints through to the join.
-FILTER_BITS = 1 << 25
 
 
 def _winnowed(single: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -73,17 +71,6 @@ def _item_fingerprints(text: Column) -> Column:
     return fingerprints(text)
 
 
-def _filter_of(marks: DataFrame) -> np.ndarray:
-    """Bits of all fingerprints, ``FILTER_BITS`` at most."""
-    bit = F.pmod("mark", F.lit(FILTER_BITS))
-    held = np.zeros(FILTER_BITS // 64, np.int64)
-    for row in (marks.select(F.shiftright(bit, 6).alias("slot"),
-                             F.expr(f"shiftleft(1L, cast(pmod(mark, {FILTER_BITS}) % 64 as int))").alias("bit"))
-                .groupBy("slot").agg(F.bit_or("bit").alias("bits")).toLocalIterator()):
-        held[row.slot] = row.bits
-    return held
-
-
 def _document_fingerprints(spark: SparkSession, text: Column, held: np.ndarray, openings: list[int]) -> Column:
     """Number of words, and for a document with known fingerprints its words,
     the fingerprints and their positions."""
@@ -102,9 +89,8 @@ def _document_fingerprints(spark: SparkSession, text: Column, held: np.ndarray,
                               _salted(runs.hashes, size)))
             at = np.concatenate([f[0] for f in found])
             values = np.concatenate([f[1] for f in found]).view(np.int64)
-            bits = values % FILTER_BITS
-            known = (shared.value[bits >> 6] >> (bits & 63)) & 1 == 1
-            at, values = at[known], values[known]
+            may_match = known(shared.value, values)
+            at, values = at[may_match], values[may_match]
             order = np.argsort(at, kind="stable")
             at, values = at[order], values[order]
             owner = np.searchsorted(single.first, at, "right") - 1
@@ -175,7 +161,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_
     openings = [r.opening for r in marks.select("opening").distinct().where("opening > 0").collect()]
     scanned = steps.write(
         docs.select(F.col(key).alias("id"),
-                    _document_fingerprints(spark, F.col(text), _filter_of(marks), sorted(openings)).alias("f"))
+                    _document_fingerprints(spark, F.col(text), bits_of(marks, F.col("mark")), sorted(openings)).alias("f"))
         .select("id", "f.*").withColumn("row", F.monotonically_increasing_id()))
     hits = (scanned.where("words is not null").select("row", F.inline("marks"))
             .join(marks.select("item", "mark", F.col("at").alias("item_at")), "mark")
@@ -192,6 +178,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no passage with a benchmark item."""
     hit = benchmark_overlap(docs, benchmark).where("n_hit > 0").select("doc_id").distinct()
+    # Written first, so that the planner knows its size.
     return docs.join(StepTables(docs.sparkSession, "contaminated").write(hit), "doc_id", "left_anti")
 
 

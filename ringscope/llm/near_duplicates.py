@@ -32,16 +32,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringscope.llm.components import smallest_reachable
+from ringscope.llm.filters import with_keys_of
 from ringscope.llm.text import Words, binary_column, blocks, mix, words
 from ringscope.operators.util import StepTables
 
-KEPT_VALUES = 128
+KEPT_VALUES = 64
 SHORT_LIST = 6
 # The same for a text that just missed its typical text.
 SHORT_LIST_OF_MISSED = 64
 # A text can only be linked when this share of its retained values occurs in
 # other texts too. Linked sets share at least 0.8 of their members; the rest is
-# a margin of over six standard deviations for a sketch of 128 values.
+# a margin of five standard deviations.
 SHARED_VALUES = 0.55
 
 
@@ -67,9 +68,10 @@ def shingles(texts: pa.Array, size: int) -> Words:
 
 def sketch(text: Column, size: int, kept: int = KEPT_VALUES) -> Column:
     """Struct of the set's size, a 128-bit fingerprint of the whole set and
-    its smallest hashes as packed 64-bit integers."""
+    its smallest hashes: ``retained`` holds all their bits, ``outline`` the
+    upper half, both packed."""
 
-    @F.arrow_udf("n long, fingerprint binary, retained binary")
+    @F.arrow_udf("n long, fingerprint binary, retained binary, outline binary")
     def sketches(texts: pa.Array) -> pa.Array:
         counts, marks, retained = [], [], []
         for start, end in blocks(texts):
@@ -77,13 +79,14 @@ def sketch(text: Column, size: int, kept: int = KEPT_VALUES) -> Column:
             counts.append(found.counts)
             sums = [np.concatenate([[np.uint64(0)], h.cumsum(dtype=np.uint64)])
                     for h in (mix(found.hashes), mix(~found.hashes))]
-            both = np.column_stack([s[found.first[1:]] - s[found.first[:-1]] for s in sums])
-            marks += list(both)
+            marks += list(np.column_stack([s[found.first[1:]] - s[found.first[:-1]] for s in sums]))
             retained += [found.hashes[a:min(a + kept, b)]
                          for a, b in zip(found.first[:-1], found.first[1:])]
         n = pa.array(np.concatenate(counts) if counts else [], pa.int64())
-        return pa.StructArray.from_arrays([n, binary_column(marks), binary_column(retained)],
-                                          ["n", "fingerprint", "retained"])
+        outlines = [(r >> np.uint64(32)).astype(np.uint32) for r in retained]
+        return pa.StructArray.from_arrays(
+            [n, binary_column(marks), binary_column(retained), binary_column(outlines)],
+            ["n", "fingerprint", "retained", "outline"])
 
     return sketches(text)
 
@@ -96,55 +99,53 @@ def unpacked(packed: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values))
 
 
-def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sets of distinct values reach the similarity."""
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= percent * (len(a) + len(b) - both)
+def may_be_linked(percent: int) -> Column:
+    """Whether the sketch of the union leaves room for the similarity."""
 
+    @F.arrow_udf("boolean")
+    def estimate(outlines_a: pa.Array, outlines_b: pa.Array) -> pa.Array:
+        out = []
+        for a, b in zip(outlines_a.to_pylist(), outlines_b.to_pylist()):
+            a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
+            union = np.union1d(a, b)[:max(len(a), len(b))]
+            shared = np.isin(union, a) & np.isin(union, b)
+            margin = 6 * math.sqrt(percent * (100 - percent) / 1e4 * len(union))
+            out.append(shared.sum() >= percent / 100 * len(union) - margin)
+        return pa.array(out, pa.bool_())
 
-def closeness(pair: list[Column], size: int, percent: int) -> Column:
-    """2 for two linked texts, 1 for a near miss and 0 for texts that their
-    sketches (first two columns) tell apart."""
+    return estimate("outline_a", "outline_b")
 
-    @F.arrow_udf("int")
-    def check(sketch_a: pa.Array, sketch_b: pa.Array, text_a: pa.Array, text_b: pa.Array) -> pa.Array:
-        out = np.zeros(len(text_a), np.int32)
-        near = []
-        for i, (a, b) in enumerate(zip(sketch_a.to_pylist(), sketch_b.to_pylist())):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            union = np.union1d(a, b)[:max(len(a), len(b))]
-            shared = np.intersect1d(a, b, assume_unique=True)
-            common = np.searchsorted(shared, union[-1], "right") if len(union) else 0
-            spread = math.sqrt(percent * (100 - percent) / 1e4 * max(len(union), 1))
-            if common >= percent / 100 * len(union) - 6 * spread:
-                near.append(i)
-        at = pa.array(near, pa.int64())
-        near_a, near_b = text_a.take(at), text_b.take(at)
-        for start, end in blocks(near_a):
-            left = shingles(near_a.slice(start, end - start), size)
-            right = shingles(near_b.slice(start, end - start), size)
+
+def are_linked(size: int, percent: int) -> Column:
+    """Whether the full sets of two texts reach the similarity."""
+
+    @F.arrow_udf("boolean")
+    def compare(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:
+        out = []
+        for start, end in blocks(texts_a):
+            sets = [shingles(t.slice(start, end - start), size) for t in (texts_a, texts_b)]
             for i in range(end - start):
-                out[near[start + i]] = 1 + _similar(left.hashes[left.first[i]:left.first[i + 1]],
-                                                right.hashes[right.first[i]:right.first[i + 1]], percent)
-        return pa.array(out)
+                a, b = (s.hashes[s.first[i]:s.first[i + 1]] for s in sets)
+                both = len(np.intersect1d(a, b, assume_unique=True))
+                out.append(100 * both >= percent * (len(a) + len(b) - both))
+        return pa.array(out, pa.bool_())
 
-    return check(*pair)
+    return compare("text_a", "text_b")
 
 
 def _shared_values(sets: DataFrame) -> DataFrame:
     """Inverted lists: a row for each retained value ``v`` that more than one
     text has, with the number of ``texts``, the size ``band`` of the text and
     its ``rank`` as a typical text. ``sets``: id, copies, n, retained."""
-    entries = sets.select("id", "copies", "n", F.explode(unpacked("retained")).alias("v"))
+    entries = sets.select("id", F.explode(unpacked("retained")).alias("v"))
     lists = entries.groupBy("v").agg(F.count("*").alias("texts")).where("texts > 1")
-    # Back to one row for each text, to leave out texts with too many values of their own.
-    return (entries.join(lists, "v").groupBy("id", "copies", "n")
-            .agg(F.collect_list(F.struct("v", "texts")).alias("found"),
-                 F.sum(F.log("texts")).alias("typical"))
-            .where(F.size("found") >= SHARED_VALUES * F.least("n", F.lit(KEPT_VALUES)))
+    kept = F.least("n", F.lit(KEPT_VALUES))
+    # One row for each text, to leave out texts with too many values of their own.
+    return (entries.join(lists, "v").groupBy("id")
+            .agg(F.collect_list(F.struct("v", "texts")).alias("found"), F.sum(F.log("texts")).alias("typical"))
+            .join(sets.select("id", "copies", "n"), "id").where(F.size("found") >= SHARED_VALUES * kept)
             .select("id", F.floor(F.log("n") / math.log(1.25)).alias("band"),
-                    (F.col("typical") / F.least("n", F.lit(KEPT_VALUES)) + F.log("copies")).alias("rank"),
-                    F.inline("found")))
+                    (F.col("typical") / kept + F.log("copies")).alias("rank"), F.inline("found")))
 
 
 def _candidates(shared: DataFrame) -> DataFrame:
@@ -169,43 +170,49 @@ def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "
     """One row for each row of ``docs``: its ``key``, ``n_shingles`` and
     ``component_id``, the smallest key that links of at least ``percent``
     per cent similarity reach."""
-    steps = StepTables(docs.sparkSession, "near-duplicates")
+    steps, early = (StepTables(docs.sparkSession, name) for name in ("near-duplicates", "sketches"))
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sketches = steps.write(texts.select("id", sketch(F.col("text"), shingle).alias("s")).select("id", "s.*"))
+    sketches = early.write(texts.select("id", sketch(F.col("text"), shingle).alias("s")).select("id", "s.*"))
     equal = steps.write(sketches.where("n > 0").groupBy("n", "fingerprint")
                         .agg(F.min("id").alias("first"), F.count("*").alias("copies")))
+    members = steps.write(sketches.select("id", "n", "fingerprint")
+                          .join(equal.drop("copies"), ["n", "fingerprint"], "left").select("id", "n", "first"))
     sets = steps.write(sketches.join(equal.select(F.col("first").alias("id"), "copies"), "id")
-                       .dropDuplicates(["id"]).select("id", "copies", "n", "retained"))
+                       .dropDuplicates(["id"]).drop("fingerprint"))
+    early.close()
     shared = steps.write(_shared_values(sets))
     pairs = steps.write(_candidates(shared))
-    often = pairs.where("lists > 2").select("a", "b")
-    ends = often.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    ready = steps.write(sets.select("id", "retained").join(ends, "id").join(texts.dropDuplicates(["id"]), "id"))
 
-    def side(name: str) -> DataFrame:
-        return ready.select(F.col("id").alias(name), F.col("retained").alias(f"sketch_{name}"),
-                            F.col("text").alias(f"text_{name}"))
+    def sides(some: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+        for end in ("a", "b"):
+            some = some.join(rows.select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}")), end)
+        return some
+
+    def near(some: DataFrame) -> DataFrame:
+        return steps.write(sides(some, sets, "outline").where(may_be_linked(percent)).select("a", "b"))
+
+    def ends(some: DataFrame) -> DataFrame:
+        return some.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+
+    often = near(pairs.where("lists > 2").select("a", "b"))
+    needed = steps.write(ends(often))
+    ready = steps.write(with_keys_of(texts, needed, "id").dropDuplicates(["id"]).join(needed, "id"))
 
     def checked(some: DataFrame) -> DataFrame:
-        columns = [F.col(c) for c in ("sketch_a", "sketch_b", "text_a", "text_b")]
-        return steps.write(some.join(side("a"), "a").join(side("b"), "b")
-                           .select("a", "b", closeness(columns, shingle, percent).alias("close")))
+        return steps.write(sides(some, ready, "text").select("a", "b", are_linked(shingle, percent).alias("linked")))
 
     first = checked(often)
-    linked = first.where("close = 2").select(F.explode(F.array("a", "b")).alias("id"))
-    missed = steps.write(first.where("close = 1").select(F.explode(F.array("a", "b")).alias("id"))
-                         .distinct().join(linked, "id", "left_anti"))
+    missed = steps.write(ends(first.where("not linked")).join(ends(first.where("linked")), "id", "left_anti"))
     short = shared.where(F.col("texts") <= SHORT_LIST_OF_MISSED).select("v", "id")
     rest = (pairs.where("lists <= 2").select("a", "b")
             .unionAll(short.join(missed, "id").withColumnRenamed("id", "other").join(short, "v")
                       .where("id != other").select(F.least("id", "other"), F.greatest("id", "other"))))
-    second = checked(rest.join(missed.toDF("a"), "a", "left_semi")
-                     .unionAll(rest.join(missed.toDF("b"), "b", "left_semi"))
-                     .distinct().join(often, ["a", "b"], "left_anti"))
-    links = first.unionAll(second).where("close = 2").select("a", "b")
+    second = checked(near(rest.join(missed.toDF("a"), "a", "left_semi")
+                          .unionAll(rest.join(missed.toDF("b"), "b", "left_semi"))
+                          .distinct().join(often, ["a", "b"], "left_anti")))
+    links = first.unionAll(second).where("linked").select("a", "b")
     groups = smallest_reachable(steps, links)
-    return (sketches.join(equal.select("n", "fingerprint", "first"), ["n", "fingerprint"], "left")
-            .join(groups.withColumnRenamed("id", "first"), "first", "left")
+    return (members.join(groups.withColumnRenamed("id", "first"), "first", "left")
             .select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "first", "id").alias("component_id")))
 
