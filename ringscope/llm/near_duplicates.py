@@ -40,10 +40,8 @@ KEPT_VALUES = 64
 SHORT_LIST = 6
 # The same for a text that just missed its typical text.
 SHORT_LIST_OF_MISSED = 64
-# A text can only be linked when this share of its retained values occurs in
-# other texts too. Linked sets share at least 0.8 of their members; the rest is
-# a margin of five standard deviations.
-SHARED_VALUES = 0.55
+# Pairs that fewer lists propose only matter where a text just missed its typical text.
+OFTEN = 3
 
 
 def shingles(texts: pa.Array, size: int) -> Words:
@@ -104,14 +102,20 @@ def may_be_linked(percent: int) -> Column:
 
     @F.arrow_udf("boolean")
     def estimate(outlines_a: pa.Array, outlines_b: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(outlines_a.to_pylist(), outlines_b.to_pylist()):
-            a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
-            union = np.union1d(a, b)[:max(len(a), len(b))]
-            shared = np.isin(union, a) & np.isin(union, b)
-            margin = 6 * math.sqrt(percent * (100 - percent) / 1e4 * len(union))
-            out.append(shared.sum() >= percent / 100 * len(union) - margin)
-        return pa.array(out, pa.bool_())
+        rows = []
+        for pad, outlines in enumerate((outlines_a, outlines_b)):
+            packed = outlines.to_pylist()
+            lengths = np.array([len(p) // 4 for p in packed], int)
+            row = np.full((len(packed), KEPT_VALUES), (1 << 32) + pad, np.uint64)
+            row[np.arange(KEPT_VALUES) < lengths[:, None]] = np.frombuffer(b"".join(packed), np.uint32)
+            rows.append((row, lengths))
+        both = np.sort(np.concatenate([r[0] for r in rows], axis=1), axis=1)
+        twice = (both[:, 1:] == both[:, :-1]) & (both[:, 1:] < 1 << 32)
+        place = np.arange(1, both.shape[1]) + 1 - np.cumsum(twice, axis=1)  # among distinct values
+        size = np.maximum(rows[0][1], rows[1][1])
+        shared = (twice & (place <= size[:, None])).sum(1)
+        margin = 6 * np.sqrt(percent * (100 - percent) / 1e4 * size)
+        return pa.array(shared >= percent / 100 * size - margin)
 
     return estimate("outline_a", "outline_b")
 
@@ -134,18 +138,24 @@ def are_linked(size: int, percent: int) -> Column:
 
 
 def _shared_values(sets: DataFrame) -> DataFrame:
-    """Inverted lists: a row for each retained value ``v`` that more than one
-    text has, with the number of ``texts``, the size ``band`` of the text and
-    its ``rank`` as a typical text. ``sets``: id, copies, n, retained."""
+    """Inverted lists: a row for each text and retained value ``v`` that more
+    than one text has, with the number of ``texts``, the size ``band`` of the text
+    and its ``rank`` as a typical text. ``sets``: id, copies, n, retained.
+
+    Linked texts have many values in common, so they also meet in their rarest
+    ones. Only those are listed, which spares the lists of everyday phrases."""
     entries = sets.select("id", F.explode(unpacked("retained")).alias("v"))
     lists = entries.groupBy("v").agg(F.count("*").alias("texts")).where("texts > 1")
     kept = F.least("n", F.lit(KEPT_VALUES))
-    # One row for each text, to leave out texts with too many values of their own.
+    # Least number of common values: exact for sets that fit into a sketch with all
+    # they can be linked with, else half a sketch, five standard deviations below the mean.
+    common = F.when(F.col("n") <= 0.8 * KEPT_VALUES, F.ceil(0.8 * F.col("n"))).otherwise(KEPT_VALUES // 2)
+    rarest = F.slice(F.array_sort("found"), F.lit(1), F.size("found") - common + OFTEN)
     return (entries.join(lists, "v").groupBy("id")
-            .agg(F.collect_list(F.struct("v", "texts")).alias("found"), F.sum(F.log("texts")).alias("typical"))
-            .join(sets.select("id", "copies", "n"), "id").where(F.size("found") >= SHARED_VALUES * kept)
+            .agg(F.collect_list(F.struct("texts", "v")).alias("found"), F.sum(F.log("texts")).alias("typical"))
+            .join(sets.select("id", "copies", "n"), "id").where(F.size("found") >= common)
             .select("id", F.floor(F.log("n") / math.log(1.25)).alias("band"),
-                    (F.col("typical") / kept + F.log("copies")).alias("rank"), F.inline("found")))
+                    (F.col("typical") / kept + F.log("copies")).alias("rank"), F.inline(rarest)))
 
 
 def _candidates(shared: DataFrame) -> DataFrame:
@@ -194,7 +204,7 @@ def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "
     def ends(some: DataFrame) -> DataFrame:
         return some.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
-    often = near(pairs.where("lists > 2").select("a", "b"))
+    often = near(pairs.where(F.col("lists") >= OFTEN).select("a", "b"))
     needed = steps.write(ends(often))
     ready = steps.write(with_keys_of(texts, needed, "id").dropDuplicates(["id"]).join(needed, "id"))
 
@@ -204,7 +214,7 @@ def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "
     first = checked(often)
     missed = steps.write(ends(first.where("not linked")).join(ends(first.where("linked")), "id", "left_anti"))
     short = shared.where(F.col("texts") <= SHORT_LIST_OF_MISSED).select("v", "id")
-    rest = (pairs.where("lists <= 2").select("a", "b")
+    rest = (pairs.where(F.col("lists") < OFTEN).select("a", "b")
             .unionAll(short.join(missed, "id").withColumnRenamed("id", "other").join(short, "v")
                       .where("id != other").select(F.least("id", "other"), F.greatest("id", "other"))))
     second = checked(near(rest.join(missed.toDF("a"), "a", "left_semi")
