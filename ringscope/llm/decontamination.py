@@ -134,7 +134,6 @@ def _extend(doc: np.ndarray, item: np.ndarray, shifts: np.ndarray, edges: np.nda
     return found
 
 
-@F.arrow_udf("n_hit long, item_ids array<string>")
 def _overlap(doc_words: pa.Array, items: pa.Array) -> pa.Array:
     rows = []
     for doc, candidates in zip(doc_words.to_pylist(), items.to_pylist()):
@@ -168,8 +167,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_
             .groupBy("row", "item").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"))
             .join(items.select("item", "item_id", "words"), "item")
             .groupBy("row").agg(F.collect_list(F.struct("item_id", "words", "shifts")).alias("items")))
+    overlap = F.arrow_udf(_overlap, "n_hit long, item_ids array<string>")
     found = (scanned.select("row", "words").join(hits, "row")
-             .select("row", _overlap("words", "items").alias("o")).select("row", "o.*"))
+             .select("row", overlap("words", "items").alias("o")).select("row", "o.*"))
     return (scanned.select("row", "id", "n_words").join(steps.write(found), "row", "left")
             .select(F.col("id").alias(key), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")))

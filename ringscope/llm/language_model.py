@@ -6,7 +6,7 @@ read by probing level after level until one is missing (Talbot and Osborne,
 "Smoothed Bloom Filter Language Models", 2007). Such counts, smoothed with the exact
 word frequencies, give the probability of each word after the one before it.
 
-The texts are read once and rewritten as blocks of a few megabytes, each with its own
+The texts are read once and rewritten as blocks of about a megabyte, each with its own
 vocabulary. Counts are exchanged by block and hash range, so no task holds more than
 a block or a range. The filter grows with the corpus. It is broadcast in parts of
 bounded size, each in a pass of its own, and a text's score is the sum over the passes.
@@ -30,7 +30,7 @@ from ringscope.llm.quality import in_fold
 from ringscope.llm.text import binary_column, blocks, mix, words
 from ringscope.operators.util import StepTables
 
-BLOCK_TEXT = 4 << 20
+BLOCK_TEXT = 3 << 19
 END = np.uint64(0x2545F4914F6CDD1D)
 ADDED = 0.1  # to every word count
 BITS_PER_ENTRY = 12
@@ -236,7 +236,7 @@ def score_texts(docs: DataFrame, held_out: Column, *, key: str = "doc_id", text:
         .groupBy("range").applyInPandas(_total_words, "block long, range int, known long, totals binary"))
     distinct = totals.agg(F.sum("known")).first()[0] or 0
     base = learnt + ADDED * (distinct + 1)
-    counted = made.join(totals.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "totals")))
+    counted = made.drop("counts").join(totals.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "totals")))
                                                     .alias("totals")), "block")
 
     bits = _range_bits(tokens)

@@ -89,8 +89,7 @@ def sketch(text: Column, size: int, kept: int = KEPT_VALUES) -> Column:
     return sketches(text)
 
 
-@F.arrow_udf("array<long>")
-def unpacked(packed: pa.Array) -> pa.Array:
+def _unpacked(packed: pa.Array) -> pa.Array:
     """The 64-bit integers of a packed column."""
     at = np.concatenate([[0], np.cumsum([len(p) // 8 for p in packed.to_pylist()])])
     values = np.frombuffer(b"".join(packed.to_pylist()), np.int64)
@@ -144,7 +143,7 @@ def _shared_values(sets: DataFrame) -> DataFrame:
 
     Linked texts have many values in common, so they also meet in their rarest
     ones. Only those are listed, which spares the lists of everyday phrases."""
-    entries = sets.select("id", F.explode(unpacked("retained")).alias("v"))
+    entries = sets.select("id", F.explode(F.arrow_udf(_unpacked, "array<long>")("retained")).alias("v"))
     lists = entries.groupBy("v").agg(F.count("*").alias("texts")).where("texts > 1")
     kept = F.least("n", F.lit(KEPT_VALUES))
     # Least number of common values: exact for sets that fit into a sketch with all

@@ -24,6 +24,8 @@ WINDOW = 5
 MIN_GROUP = 200
 CORE = 0.75
 MAX_STEPS = 30
+# Change of the log determinant at which a group's estimate counts as settled.
+SETTLED = 0.02
 # Squared distance beyond which a document is an outlier. Text statistics have
 # heavier tails than the normal distribution, whose 0.999999 quantile is 33.
 CUTOFF = 40.0
@@ -132,7 +134,7 @@ def with_distance(steps: StepTables, rows: DataFrame) -> DataFrame:
         new = steps.write(_estimates(_moments(core)))
         change = new.join(state.select("group", F.col("spread").alias("before")), "group")
         state = new
-        if change.where(F.abs(F.col("spread") - F.col("before")) > 1e-3).isEmpty():
+        if change.where(F.abs(F.col("spread") - F.col("before")) > SETTLED).isEmpty():
             break
     near = rows.join(state, "group").withColumn("distance", _distance())
     scale = steps.write(near.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("median")))

@@ -13,7 +13,9 @@ pattern match keep its label. Sums of messages around the loops give the
 probability of every other label.
 
 The potentials are trained in pieces: each is a smoothed frequency over the whole
-corpus, with the pattern matches as labels. They have a fixed size.
+corpus, with the pattern matches as labels. A word that repeats a match without being
+one is left out there, since the patterns may just have missed it. The potentials have
+a fixed size.
 
 A null text counts as empty.
 """
@@ -35,6 +37,7 @@ from ringscope.operators.util import StepTables
 
 KINDS = ["email", "ip", "card", "phone"]
 LABELS = ["none", *KINDS]
+UNKNOWN = -1
 SHAPES = 1 << 12
 ROUNDS = 10
 # Least probability of a label for a span that no pattern matches.
@@ -97,7 +100,7 @@ _GRAPH = pa.struct([("matches", SPANS_TYPE), ("nodes", pa.list_(pa.struct(_NODE)
 
 def _graph(text: str) -> dict:
     """Pattern matches of a text, its words to label and their links."""
-    nodes, links, last_seen = [], [], {}
+    nodes, links, last_seen, matched, cores = [], [], {}, set(), []
     if not _MARKED.search(text):
         return {"matches": [], "nodes": nodes, "links": links}
     matches = sorted(pattern_matches(text), key=lambda m: m[1])
@@ -121,13 +124,21 @@ def _graph(text: str) -> dict:
         if core in last_seen:
             links.append({"a": last_seen[core], "b": number, "skip": True})
         last_seen[core] = number
+        cores.append(core)
+        if label:
+            matched.add(core)
         nodes.append({"start": start, "end": end, "shape": _shape(word), "label": label})
+    for node, core in zip(nodes, cores):
+        if not node["label"] and core in matched:
+            node["label"] = UNKNOWN
     return {"matches": ordered([(*m, True) for m in matches], KINDS), "nodes": nodes, "links": links}
 
 
-@F.arrow_udf(f"matches {SPANS_SCHEMA}, nodes array<struct<start: int, end: int, shape: int, label: int>>, "
-             "links array<struct<a: int, b: int, skip: boolean>>")
-def text_graph(texts: pa.Array) -> pa.Array:
+_GRAPH_SCHEMA = (f"matches {SPANS_SCHEMA}, nodes array<struct<start: int, end: int, shape: int, label: int>>, "
+                 "links array<struct<a: int, b: int, skip: boolean>>")
+
+
+def _graphs(texts: pa.Array) -> pa.Array:
     return pa.array([_graph(t.as_py() or "") for t in texts], _GRAPH)
 
 
@@ -135,12 +146,12 @@ def train(graphs: DataFrame) -> dict[str, np.ndarray]:
     """Logarithmic potentials of words by shape and of the two kinds of links."""
     n = len(LABELS)
     shapes = np.zeros((SHAPES, n))
-    for r in graphs.select(F.inline("nodes")).groupBy("shape", "label").count().collect():
+    for r in graphs.select(F.inline("nodes")).where(F.col("label") != UNKNOWN).groupBy("shape", "label").count().collect():
         shapes[r["shape"], r["label"]] = r["count"]
     pairs = np.zeros((2, n, n))
     ends = graphs.select("nodes", F.inline("links")).select(
         "skip", F.get("nodes", F.col("a")).label.alias("a"), F.get("nodes", F.col("b")).label.alias("b"))
-    for r in ends.groupBy("skip", "a", "b").count().collect():
+    for r in ends.where((F.col("a") != UNKNOWN) & (F.col("b") != UNKNOWN)).groupBy("skip", "a", "b").count().collect():
         pairs[int(r["skip"]), r["a"], r["b"]] = r["count"]
     # A shape seen once or twice says little, so it starts from "none".
     node = shapes + np.array([2.0] + [0.05] * (n - 1))
@@ -174,7 +185,7 @@ def _all_spans(spark: SparkSession, potentials: dict[str, np.ndarray]) -> Column
 
     def label(graph: dict) -> list[dict]:
         nodes, links = graph["nodes"], graph["links"]
-        if all(n["label"] for n in nodes):
+        if all(n["label"] > 0 for n in nodes):
             return graph["matches"]
         held = np.array([n["label"] for n in nodes])
         node = shared.value["node"][[n["shape"] for n in nodes]]
@@ -202,7 +213,7 @@ def personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -
     """``key`` and ``spans`` of every row, pattern matches and what the field adds."""
     spark = docs.sparkSession
     graphs = StepTables(spark, "personal-data").write(
-        docs.select(F.col(key), text_graph(F.col(text)).alias("graph")))
+        docs.select(F.col(key), F.arrow_udf(_graphs, _GRAPH_SCHEMA)(text).alias("graph")))
     return graphs.select(key, _all_spans(spark, train(graphs.select("graph.*"))).alias("spans"))
 
 

@@ -90,7 +90,6 @@ def find_secrets(text: str) -> list[Span]:
     return spans
 
 
-@F.arrow_udf(SPANS_SCHEMA)
 def _spans(texts: pa.Array) -> pa.Array:
     return pa.array([ordered(find_secrets(t.as_py() or ""), KINDS) for t in texts], SPANS_TYPE)
 
@@ -98,7 +97,7 @@ def _spans(texts: pa.Array) -> pa.Array:
 def secret_spans(text: Column) -> Column:
     """All secrets of a text as structs of ``kind``, ``start``, ``end`` and
     ``by_pattern``."""
-    return _spans(text)
+    return F.arrow_udf(_spans, SPANS_SCHEMA)(text)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
