@@ -50,7 +50,7 @@ class StepTables:
     def write(self, df: DataFrame) -> DataFrame:
         path = f"{self.root}/{self._n:05d}"
         self._n += 1
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)
 
     def close(self) -> None:
