@@ -100,8 +100,8 @@ def level_distribution(risk: DataFrame) -> DataFrame:
 def _avg_exact(col: str) -> F.Column:
     """Mean of non-NULL values, summed as a decimal so that the result does
     not depend on the order rows reach the aggregate."""
-    return (F.sum(F.col(col).cast("decimal(30,6)")).cast("double")
-            / F.count(F.col(col)))
+    return F.try_divide(F.sum(F.col(col).cast("decimal(30,6)")).cast("double"),
+                        F.count(F.col(col)))
 
 
 def community_summary(risk: DataFrame) -> DataFrame:
@@ -109,8 +109,7 @@ def community_summary(risk: DataFrame) -> DataFrame:
     summary = (risk.where(F.col("louvain_community").isNotNull())
                .groupBy("louvain_community")
                .agg(F.count(F.lit(1)).alias("seller_count"),
-                    F.try_divide(F.sum(F.col("risk_score").cast("decimal(30,6)")),
-                                 F.count("risk_score")).cast("double").alias("avg_risk"),
+                    _avg_exact("risk_score").alias("avg_risk"),
                     F.count_if(F.col("risk_level") == "HIGH").alias("high_count")))
     order = [F.col("avg_risk").desc_nulls_last(), F.col("louvain_community").asc()]
     ranked = with_global_position(summary, order)
@@ -122,9 +121,7 @@ def top_communities(risk: DataFrame, n: int = 15) -> DataFrame:
     summary = (risk.where(F.col("louvain_community").isNotNull())
                .groupBy("louvain_community")
                .agg(F.count(F.lit(1)).alias("seller_count"),
-                    F.coalesce(F.try_divide(F.sum(F.col("risk_score").cast("decimal(30,6)")),
-                                            F.count("risk_score")).cast("double"),
-                               F.lit(0.0)).alias("avg_risk"),
+                    F.coalesce(_avg_exact("risk_score"), F.lit(0.0)).alias("avg_risk"),
                     F.count_if(F.col("risk_level") == "HIGH").alias("high_count")))
     order = [F.col("avg_risk").desc(), F.col("louvain_community").asc()]
     top = top_n_with_position(summary, order, n)
@@ -168,8 +165,7 @@ def ring_summary(risk: DataFrame, names: int = 3) -> DataFrame:
               .groupBy("wcc_entity")
               .agg(F.count(F.lit(1)).alias("accounts"),
                    F.coalesce(F.sum("fraud_flag"), F.lit(0)).cast("long").alias("fraud_count"),
-                   F.try_divide(F.sum(F.col("return_rate").cast("decimal(30,6)")),
-                                F.count("return_rate")).cast("double").alias("avg_return"))
+                   _avg_exact("return_rate").alias("avg_return"))
               .where(F.col("accounts") > 1))
     labelled = groups.join(first_names(risk, "wcc_entity", names), "wcc_entity", "left")
     order = [F.col("fraud_count").desc(), F.col("wcc_entity").asc()]

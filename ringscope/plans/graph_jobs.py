@@ -26,11 +26,11 @@ RISK_TABLE = "seller_risk"
 GRAPH_INPUTS = "graph_inputs"
 
 
-def _root(spark: SparkSession, out_dir: str | None, name: str) -> str:
+def table_root(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{(out_dir or warehouse_dir(spark)).rstrip('/')}/{name}"
 
 
-def _publish_one(spark, root: str, name: str, df: DataFrame) -> DataFrame:
+def publish_table(spark, root: str, name: str, df: DataFrame) -> DataFrame:
     publish(spark, root, {name: df})
     return read_latest(spark, root, name)
 
@@ -75,7 +75,7 @@ def shared_bank_pairs(spark: SparkSession, root: str, out_dir: str | None = None
     """Identity-graph edges between current sellers sharing a bank account;
     written as the pair table, replacing its previous version."""
     pairs = shared_attribute_pairs(current_sellers(table(spark, root, "sellers")))
-    return _publish_one(spark, _root(spark, out_dir, PAIRS_TABLE), PAIRS_TABLE, pairs)
+    return publish_table(spark, table_root(spark, out_dir, PAIRS_TABLE), PAIRS_TABLE, pairs)
 
 
 def order_graph_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +93,7 @@ def order_graph_pagerank(spark: SparkSession, root: str, out_dir: str | None = N
     inputs = GraphInputs(spark, root)
     ranks = materialize(_labelled_ranks(inputs, inputs.edges, max_iter, True))
     sellers = ranks.where(F.col("label") == "seller").select("node_id", "pagerank")
-    publish(spark, _root(spark, out_dir, "seller_pagerank"), {"seller_pagerank": sellers})
+    publish(spark, table_root(spark, out_dir, "seller_pagerank"), {"seller_pagerank": sellers})
     return ranks
 
 
@@ -121,7 +121,7 @@ def louvain_communities(spark: SparkSession, root: str, out_dir: str | None = No
     comms = materialize(_communities(inputs, **louvain_args))
     labelled = inputs.labelled_nodes().join(comms, "node_id")
     sellers = labelled.where(F.col("label") == "seller").select("node_id", "community")
-    publish(spark, _root(spark, out_dir, "seller_communities"),
+    publish(spark, table_root(spark, out_dir, "seller_communities"),
             {"seller_communities": sellers})
     return labelled.select("node_id", "label", "community")
 
@@ -135,7 +135,7 @@ def seller_entities(spark: SparkSession, root: str, out_dir: str | None = None)
     seller; written as the component feature table."""
     current = materialize(current_sellers(table(spark, root, "sellers")))
     comps = _entities(current)
-    return _publish_one(spark, _root(spark, out_dir, "seller_wcc"), "seller_wcc", comps)
+    return publish_table(spark, table_root(spark, out_dir, "seller_wcc"), "seller_wcc", comps)
 
 
 def graph_input_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -147,7 +147,7 @@ def graph_input_tables(spark: SparkSession, root: str, out_dir: str | None = Non
     orders = table(spark, root, "seller_orders").select(
         "src", "dst", "order_value", "delivery_delay", "return_claimed", "route_deviation")
     pairs = shared_attribute_pairs(current).select("src", "dst")
-    base = _root(spark, out_dir, GRAPH_INPUTS)
+    base = table_root(spark, out_dir, GRAPH_INPUTS)
     publish(spark, base, {"seller_nodes": seller_graph_nodes(current),
                           "warehouse_nodes": warehouses,
                           "order_edges": orders,
@@ -176,16 +176,16 @@ def batch_seller_risk(spark: SparkSession, root: str, out_dir: str | None = None
     """
     inputs = GraphInputs(spark, root)
     pairs = shared_attribute_pairs(inputs.current)
-    publish(spark, _root(spark, out_dir, PAIRS_TABLE), {PAIRS_TABLE: pairs})
+    publish(spark, table_root(spark, out_dir, PAIRS_TABLE), {PAIRS_TABLE: pairs})
     ranks, comms, comps = compute_features(spark, inputs, **louvain_args)
-    feat_root = _root(spark, out_dir, FEATURES)
+    feat_root = table_root(spark, out_dir, FEATURES)
     publish(spark, feat_root, {"seller_pagerank": ranks, "seller_communities": comms,
                                "seller_wcc": comps})
     risk = risk_master(inputs.current,
                        read_latest(spark, feat_root, "seller_pagerank"),
                        read_latest(spark, feat_root, "seller_communities"),
                        read_latest(spark, feat_root, "seller_wcc"))
-    return _publish_one(spark, _root(spark, out_dir, RISK_TABLE), RISK_TABLE, risk)
+    return publish_table(spark, table_root(spark, out_dir, RISK_TABLE), RISK_TABLE, risk)
 
 
 # ---------------------------------------------------------------------------

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from ringscope.operators import reports
 from ringscope.operators.ranking import dense_index
 from ringscope.operators.risk import seller_profiles as _profiles
+from ringscope.plans.graph_jobs import RISK_TABLE, publish_table, table_root
 from ringscope.plans.inputs import (SELLER_RISK_MASTER_SQL, SHARED_BANK_PAIRS_SQL,
                                     bank_pairs, stored_risk, table, with_risk)
 
 
-def seller_risk_master(spark: SparkSession, root: str) -> DataFrame:
-    """Score every current seller from attributes and stored features."""
-    return stored_risk(spark, root)
+def seller_risk_master(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Score every current seller from attributes and stored features, and
+    publish the result as the new version of the risk table."""
+    return publish_table(spark, table_root(spark, out_dir, RISK_TABLE), RISK_TABLE,
+                         stored_risk(spark, root))
 
 
 def ranked_sellers(spark: SparkSession, root: str) -> DataFrame:
