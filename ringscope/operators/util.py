@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import contextlib
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringscope.session import checkpoint_root
+from ringscope.sources.tables import delete_folder
 
 # Largest number of rows an operator broadcasts after counting them.
 DEFAULT_BROADCAST_ROWS = 200_000
@@ -25,12 +27,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
-
-
 class StepTables:
     """Writes intermediate results of an iterative job as Parquet tables in
     the shared checkpoint folder and reads them back.
@@ -54,7 +50,7 @@ class StepTables:
         return self.spark.read.parquet(path)
 
     def close(self) -> None:
-        _delete(self.spark, self.root)
+        delete_folder(self.spark, self.root)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -71,6 +67,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Running fixed-plan jobs of this process, and the setting to go back to.
+_FIXED = {"jobs": 0, "before": "true"}
+_FIXED_LOCK = threading.Lock()
+
+
 @contextlib.contextmanager
 def fixed_plans(spark: SparkSession):
     """Run an iterative job with adaptive query execution off.
@@ -78,12 +79,19 @@ def fixed_plans(spark: SparkSession):
     Each step reads the previous step's written table, so sizes are known
     up front and the static planner already picks broadcast joins for small
     sides; re-planning every step adaptively made the per-step planning
-    cost grow with the number of steps.
+    cost grow with the number of steps. Jobs may overlap: the last one to end
+    restores the setting that the first one found.
     """
     key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    with _FIXED_LOCK:
+        if not _FIXED["jobs"]:
+            _FIXED["before"] = spark.conf.get(key)
+        _FIXED["jobs"] += 1
+        spark.conf.set(key, "false")
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _FIXED_LOCK:
+            _FIXED["jobs"] -= 1
+            if not _FIXED["jobs"]:
+                spark.conf.set(key, _FIXED["before"])

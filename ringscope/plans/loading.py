@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from ringscope.operators.sellers import current_sellers, shared_attribute_pairs
 from ringscope.plans.inputs import SHARED_BANK_PAIRS_SQL
 from ringscope.session import work_dir
 from ringscope.sources import schemas
-from ringscope.sources.tables import append_table, file_schema, read_table, table_path, \
-    table_counts
+from ringscope.sources.tables import (append_table, delete_folder, file_schemas, move_parts,
+                                      read_table, table_counts, table_path)
 
 
 class SchemaMismatch(ValueError):
@@ -19,33 +21,45 @@ class SchemaMismatch(ValueError):
 
 def _check_schema(spark: SparkSession, root: str, name: str) -> None:
     declared = [(f.name, f.dataType) for f in schemas.BASE_TABLES[name].fields]
-    found = [(f.name, f.dataType) for f in file_schema(spark, table_path(root, name)).fields]
-    if declared != found:
-        raise SchemaMismatch(f"{name}: expected {declared}, found {found}")
+    for file, schema in file_schemas(spark, table_path(root, name)).items():
+        found = [(f.name, f.dataType) for f in schema.fields]
+        if declared != found:
+            raise SchemaMismatch(f"{file}: expected {declared}, found {found}")
 
 
 def ingest(spark: SparkSession, incoming_root: str, base_root: str,
            quarantine_root: str) -> DataFrame:
     """Append the four incoming tables to the base tables under
     ``base_root``; rows of sellers and warehouses without a ``node_id`` go to
-    ``quarantine_root`` instead. Every file's schema is checked before
-    anything is written, so a mismatch fails the load with no table touched.
+    ``quarantine_root`` instead. Every file's schema is checked first, then all
+    rows are written beside the tables, and only then do the new files move into
+    them. A load that fails on the way leaves every table as it was.
     Rows are appended as they are: no deduplication.
     """
     for name in schemas.BASE_TABLES:
         _check_schema(spark, incoming_root, name)
-    report = []
-    for name in schemas.BASE_TABLES:
-        rows = read_table(spark, incoming_root, name)
-        key = schemas.PRIMARY_KEYS.get(name)
-        if key is None:
-            written, rejected = append_table(rows, table_path(base_root, name)), 0
-        else:
-            written = append_table(rows.where(F.col(key).isNotNull()),
-                                   table_path(base_root, name))
-            rejected = append_table(rows.where(F.col(key).isNull()),
-                                    table_path(quarantine_root, name))
-        report.append((name, written + rejected, written, rejected))
+    report, moves = [], {}
+    staging = f"_staging-{uuid.uuid4().hex}"
+
+    def stage(rows: DataFrame, root: str, name: str) -> int:
+        staged = table_path(f"{root.rstrip('/')}/{staging}", name)
+        moves[staged] = table_path(root, name)
+        return append_table(rows, staged)
+
+    try:
+        for name in schemas.BASE_TABLES:
+            rows = read_table(spark, incoming_root, name)
+            key = schemas.PRIMARY_KEYS.get(name)
+            if key is None:
+                written, rejected = stage(rows, base_root, name), 0
+            else:
+                written = stage(rows.where(F.col(key).isNotNull()), base_root, name)
+                rejected = stage(rows.where(F.col(key).isNull()), quarantine_root, name)
+            report.append((name, written + rejected, written, rejected))
+        move_parts(spark, moves)
+    finally:
+        for root in (base_root, quarantine_root):
+            delete_folder(spark, f"{root.rstrip('/')}/{staging}")
     return spark.createDataFrame(
         report, "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint")
 

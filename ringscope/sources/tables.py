@@ -8,6 +8,9 @@ cannot silently change a type.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,9 +39,39 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
-def file_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema stored in the files themselves (footer metadata only)."""
-    return spark.read.parquet(path).schema
+def file_schemas(spark: SparkSession, path: str) -> dict[str, T.StructType]:
+    """The schema stored in every file of a table (footer metadata only)."""
+    files = [unquote(f) for f in spark.read.parquet(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        return dict(zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)))
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in the same run."""
+    fs, jpath = _fs_status(spark, path)
+    fs.delete(jpath, True)
+
+
+def move_parts(spark: SparkSession, moves: dict[str, str]) -> None:
+    """Rename the part files of each written folder into a table's folder on
+    the same file system. If one can't be moved, all go back."""
+    done = []
+    try:
+        for source, target in moves.items():
+            fs, folder = _fs_status(spark, source)
+            fs.mkdirs(_fs_status(spark, target)[1])
+            for status in fs.listStatus(folder):
+                name = status.getPath().getName()
+                if not name.startswith("part-"):
+                    continue
+                _, moved = _fs_status(spark, f"{target}/{name}")
+                if not fs.rename(status.getPath(), moved):
+                    raise OSError(f"cannot move {name} to {target}")
+                done.append((fs, moved, status.getPath()))
+    except Exception:
+        for fs, moved, origin in reversed(done):
+            fs.rename(moved, origin)
+        raise
 
 
 def read_table(spark: SparkSession, root: str, name: str,

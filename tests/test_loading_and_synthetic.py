@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ringscope.operators import synthetic
 from ringscope.plans import loading
+from ringscope.sources import schemas
 from ringscope.sources.tables import path_exists, read_table
 
 
@@ -47,6 +48,38 @@ def test_ingest_schema_mismatch_writes_nothing(spark, data_root, tmp_path):
     assert not path_exists(spark, f"{out}/base")
 
 
+def test_one_drifted_file_fails_the_load(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "sf0.001")
+    inbox, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _copy(spark, src, inbox, list(schemas.BASE_TABLES))
+    loading.ingest_base_tables(spark, inbox, out)
+    before = {n: read_table(spark, f"{out}/base", n).count() for n in schemas.BASE_TABLES}
+    # Made-up drift: a second file, whose last column is missing.
+    (read_table(spark, src, "logistics").drop("loss_count").coalesce(1)
+     .write.mode("append").parquet(f"{inbox}/logistics.parquet"))
+    with pytest.raises(loading.SchemaMismatch):
+        loading.ingest_base_tables(spark, inbox, out)
+    assert before == {n: read_table(spark, f"{out}/base", n).count() for n in schemas.BASE_TABLES}
+
+
+def test_load_that_fails_on_the_way_changes_no_table(spark, data_root, tmp_path, monkeypatch):
+    src, out = os.path.join(data_root, "sf0.001"), str(tmp_path / "out")
+    loading.ingest_base_tables(spark, src, out)
+    before = {n: read_table(spark, f"{out}/base", n).count() for n in schemas.BASE_TABLES}
+    write = loading.append_table
+
+    def fail_at_last(rows, path):
+        if path.endswith("logistics.parquet"):
+            raise OSError("disk full")
+        return write(rows, path)
+
+    monkeypatch.setattr(loading, "append_table", fail_at_last)
+    with pytest.raises(OSError):
+        loading.ingest_base_tables(spark, src, out)
+    assert before == {n: read_table(spark, f"{out}/base", n).count() for n in schemas.BASE_TABLES}
+    assert not [f for f in os.listdir(f"{out}/base") if f.startswith("_staging")]
+
+
 def test_sellers_independent_of_partitioning(spark):
     a = synthetic.sellers(spark, 3000, seed=9)
     b = spark.createDataFrame(a.repartition(7).rdd, a.schema)
