@@ -61,14 +61,14 @@ def drop_boilerplate(pages: DataFrame, *, site: str = "source", text: str = "tex
 
 def visible_lines(html: Column) -> Column:
     """Text of an HTML page, one line for each block element."""
-    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", "")
-    text = F.regexp_replace(text, r"(?i)\s*</?(?:p|div|br|li|ul|ol|nav|h[1-6]|article|header|footer|section"
-                                  r"|table|tr|title|body)\b[^>]*>\s*", "\n")
-    text = F.regexp_replace(text, r"</?[A-Za-z!][^>]*>", "")
+    text = F.regexp_replace(html, r"(?s)<(?:((?i:script|style))\b.*?</(?i:\1)\s*>|!--.*?-->)", "")
+    text = F.regexp_replace(text, r"\s*+</?(?i:p|div|br|li|ul|ol|nav|h[1-6]|article|header|footer|section"
+                                  r"|table|tr|title|body)\b[^>]*+>\s*+", "\n")
+    text = F.regexp_replace(text, r"</?[A-Za-z!][^>]*+>", "")
     for entity, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
                          ("&amp;", "&")):
         text = F.replace(text, F.lit(entity), F.lit(char))
-    return F.regexp_replace(F.regexp_replace(text, r"\n{2,}", "\n"), r"^\s+|\s+$", "")
+    return F.btrim(F.regexp_replace(text, r"\n{2,}+", "\n"), F.lit(" \t\n\v\f\r"))
 
 
 def _n_lines(text: Column) -> Column:
