@@ -39,11 +39,16 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def file_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema stored in a table's files (footer metadata only)."""
+    return spark.read.parquet(path).schema
+
+
 def file_schemas(spark: SparkSession, path: str) -> dict[str, T.StructType]:
     """The schema stored in every file of a table (footer metadata only)."""
     files = [unquote(f) for f in spark.read.parquet(path).inputFiles()]
     with ThreadPoolExecutor(16) as pool:
-        return dict(zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)))
+        return dict(zip(files, pool.map(lambda f: file_schema(spark, f), files)))
 
 
 def delete_folder(spark: SparkSession, path: str) -> None:
