@@ -51,21 +51,29 @@ def distinct_undirected_pairs(orders: DataFrame) -> DataFrame:
             .distinct())
 
 
-def graph_size(nodes: DataFrame, orders: DataFrame) -> DataFrame:
-    n = nodes.agg(F.count(F.lit(1)).alias("node_count"))
+def _network_ids(ids: DataFrame, orders: DataFrame) -> DataFrame:
+    """Ids of node tables and order ends; they may repeat."""
+    return (ids.select("node_id").union(orders.select(F.explode(F.array("src", "dst"))))
+            .where(F.col("node_id").isNotNull()))
+
+
+def graph_size(ids: DataFrame, orders: DataFrame) -> DataFrame:
+    """Number of nodes, with or without a row in the node tables (``ids``), and
+    of distinct undirected edges."""
+    n = _network_ids(ids, orders).distinct().agg(F.count(F.lit(1)).alias("node_count"))
     e = distinct_undirected_pairs(orders).agg(F.count(F.lit(1)).alias("edge_count"))
     return n.crossJoin(e)
 
 
-def approx_graph_size(nodes: DataFrame, orders: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Node count and a HyperLogLog++ estimate of the distinct-edge count.
+def approx_graph_size(ids: DataFrame, orders: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog++ estimates of both counts of :func:`graph_size`.
 
-    ``nodes`` already holds one row per id, so its size is a plain count
-    (no distinct step). The edge estimate needs no shuffle of pairs, only
-    one sketch per task; an unordered pair enters the sketch as one 64-bit
-    hash of its ordered ends, which is cheaper than a struct.
+    They need no shuffle of ids or pairs, only one sketch per task; an unordered
+    pair enters the sketch as one 64-bit hash of its ordered ends, which is
+    cheaper than a struct.
     """
-    n = nodes.agg(F.count(F.lit(1)).cast("long").alias("approximate_nodes"))
+    n = _network_ids(ids, orders).agg(
+        F.approx_count_distinct("node_id", rsd).cast("long").alias("approximate_nodes"))
     pair = F.when(F.col("src").isNotNull() & F.col("dst").isNotNull()
                   & (F.col("src") != F.col("dst")),
                   F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst")))
@@ -128,7 +136,3 @@ def ring_nodes(flagged: DataFrame, name_chars: int = 14) -> DataFrame:
     return flagged.select("node_id",
                           F.substring("seller_name", 1, name_chars).alias("short_name"),
                           "louvain_community", "platform", "city")
-
-
-def ring_edges(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    return induced_edges(pairs.select("src", "dst"), nodes).select("src", "dst")

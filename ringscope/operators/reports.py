@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ringscope.operators.ranking import (top_n_with_position,
                                          with_global_position)
+from ringscope.operators.sellers import shared_attribute_pair_count
+
 
 def score_order() -> list:
     """Score descending with NULL last, then id ascending."""
@@ -68,7 +70,7 @@ def top_by_pagerank(risk: DataFrame, n: int = 10) -> DataFrame:
                       "pagerank_score", "risk_level", "risk_score")
 
 
-def kpis(risk: DataFrame, pairs: DataFrame) -> DataFrame:
+def kpis(risk: DataFrame) -> DataFrame:
     """One row of headline counts; zeros (not NULL) on empty input."""
     level = F.col("risk_level")
     head = risk.agg(
@@ -77,7 +79,7 @@ def kpis(risk: DataFrame, pairs: DataFrame) -> DataFrame:
         F.count_if(level == "MEDIUM").alias("medium_count"),
         F.count_if(level == "LOW").alias("low_count"),
         F.coalesce(F.sum("fraud_flag"), F.lit(0)).cast("long").alias("confirmed_fraud"))
-    n_pairs = pairs.agg(F.count(F.lit(1)).alias("suspicious_pairs"))
+    n_pairs = shared_attribute_pair_count(risk, name="suspicious_pairs")
     # Both sides are single-row aggregates.
     return head.crossJoin(n_pairs)
 
@@ -134,7 +136,7 @@ def community_members(risk: DataFrame) -> DataFrame:
     community, so a very large community makes one large row."""
     return (risk.where(F.col("louvain_community").isNotNull())
             .groupBy("louvain_community")
-            .agg(F.array_sort(F.collect_set("node_id")).alias("members"))
+            .agg(F.array_sort(F.collect_list("node_id")).alias("members"))
             .select("louvain_community", "members",
                     F.size("members").cast("long").alias("member_count")))
 

@@ -77,6 +77,15 @@ def shared_attribute_pairs(current: DataFrame, key: str = "bank_account",
     return pairs.select("src", "dst", F.col("_k").alias(out_col))
 
 
+def shared_attribute_pair_count(current: DataFrame, key: str = "bank_account",
+                                name: str = "row_count") -> DataFrame:
+    """Number of pairs that :func:`shared_attribute_pairs` returns, from the
+    number of holders alone; one row."""
+    held = current.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    pairs = F.floor(F.col("_n") * (F.col("_n") - 1) / 2).cast("long")
+    return held.agg(F.coalesce(F.sum(pairs), F.lit(0)).alias(name))
+
+
 def identity_star_edges(current: DataFrame, key: str = "bank_account") -> DataFrame:
     """Linear-size identity edges: each holder of a value linked to the
     value's smallest holder.

@@ -1,13 +1,10 @@
-"""Small helpers shared by operators: size-checked broadcast, step tables."""
+"""Small helpers shared by operators: the broadcast bound, step tables."""
 
 from __future__ import annotations
 
-import contextlib
-import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ringscope.session import checkpoint_root
 from ringscope.sources.tables import delete_folder
@@ -16,17 +13,6 @@ from ringscope.sources.tables import delete_folder
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                       known_rows: int | None = None) -> DataFrame:
-    """Hint a broadcast only when the side is proven small.
-
-    The row count is measured (or passed in when already known); above the
-    bound the frame is returned unchanged and the planner shuffles it.
-    """
-    rows = df.count() if known_rows is None else known_rows
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 class StepTables:
     """Writes intermediate results of an iterative job as Parquet tables in
     the shared checkpoint folder and reads them back.
@@ -65,33 +51,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(spark)}/ringscope-steps/frame-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-# Running fixed-plan jobs of this process, and the setting to go back to.
-_FIXED = {"jobs": 0, "before": "true"}
-_FIXED_LOCK = threading.Lock()
-
-
-@contextlib.contextmanager
-def fixed_plans(spark: SparkSession):
-    """Run an iterative job with adaptive query execution off.
-
-    Each step reads the previous step's written table, so sizes are known
-    up front and the static planner already picks broadcast joins for small
-    sides; re-planning every step adaptively made the per-step planning
-    cost grow with the number of steps. Jobs may overlap: the last one to end
-    restores the setting that the first one found.
-    """
-    key = "spark.sql.adaptive.enabled"
-    with _FIXED_LOCK:
-        if not _FIXED["jobs"]:
-            _FIXED["before"] = spark.conf.get(key)
-        _FIXED["jobs"] += 1
-        spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        with _FIXED_LOCK:
-            _FIXED["jobs"] -= 1
-            if not _FIXED["jobs"]:
-                spark.conf.set(key, _FIXED["before"])

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringscope.operators.sellers import current_sellers, shared_attribute_pairs
+from ringscope.operators.sellers import current_sellers, shared_attribute_pair_count
 from ringscope.plans.inputs import SHARED_BANK_PAIRS_SQL
 from ringscope.session import work_dir
 from ringscope.sources import schemas
@@ -74,8 +74,9 @@ def ingest_base_tables(spark: SparkSession, root: str, out_dir: str | None = Non
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each base table and of the shared-bank pair table."""
     tables = {name: read_table(spark, root, name) for name in schemas.BASE_TABLES}
-    tables["shared_bank_pairs"] = shared_attribute_pairs(current_sellers(tables["sellers"]))
-    return table_counts({n: df.select() for n, df in tables.items()})
+    pairs = shared_attribute_pair_count(current_sellers(tables["sellers"]))
+    return (table_counts({n: df.select() for n, df in tables.items()})
+            .unionByName(pairs.withColumn("table_name", F.lit("shared_bank_pairs"))))
 
 
 TABLE_ROW_COUNTS_SQL = f"""

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringscope.operators import alerts, network, reports
-from ringscope.operators.graph import induced_edges, order_graph_edges
-from ringscope.operators.sellers import current_sellers
-from ringscope.plans.inputs import bank_pairs, stored_risk, table, with_risk
+from ringscope.operators.sellers import current_sellers, shared_attribute_pairs
+from ringscope.plans.graph_jobs import GraphInputs
+from ringscope.plans.inputs import stored_risk, table, with_risk
 
 
 def _nodes(spark: SparkSession, root: str) -> DataFrame:
@@ -17,6 +17,13 @@ def _nodes(spark: SparkSession, root: str) -> DataFrame:
                                  table(spark, root, "seller_orders"))
 
 
+def _ids(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Ids of the node tables, and the orders."""
+    ids = table(spark, root, "sellers").select("node_id").union(
+        table(spark, root, "warehouses").select("node_id"))
+    return ids, table(spark, root, "seller_orders")
+
+
 def warehouse_degrees(spark: SparkSession, root: str) -> DataFrame:
     return network.warehouse_degrees(table(spark, root, "warehouses"),
                                      table(spark, root, "seller_orders"))
@@ -37,12 +44,11 @@ def network_nodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def network_size(spark: SparkSession, root: str) -> DataFrame:
-    return network.graph_size(_nodes(spark, root), table(spark, root, "seller_orders"))
+    return network.graph_size(*_ids(spark, root))
 
 
 def approx_network_size(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
-    return network.approx_graph_size(_nodes(spark, root),
-                                     table(spark, root, "seller_orders"), rsd)
+    return network.approx_graph_size(*_ids(spark, root), rsd)
 
 
 def order_edge_preview(spark: SparkSession, root: str, limit: int = 300) -> DataFrame:
@@ -65,18 +71,14 @@ def ring_subgraph_nodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ring_subgraph_edges(spark: SparkSession, root: str) -> DataFrame:
-    return network.ring_edges(bank_pairs(spark, root), ring_subgraph_nodes(spark, root))
+    flagged = current_sellers(table(spark, root, "sellers")).where(F.col("fraud_flag") == 1)
+    return shared_attribute_pairs(flagged).select("src", "dst")
 
 
 def high_risk_order_edges(spark: SparkSession, root: str) -> DataFrame:
     """Order-graph edges leaving HIGH-risk sellers."""
-    current = current_sellers(table(spark, root, "sellers"))
-    warehouses = (table(spark, root, "warehouses").select("node_id")
-                  .where(F.col("node_id").isNotNull()).distinct())
-    edges = order_graph_edges(current.select("node_id"), warehouses,
-                              table(spark, root, "seller_orders"))
     high = stored_risk(spark, root).where(F.col("risk_level") == "HIGH").select("node_id")
-    return edges.join(high.withColumnRenamed("node_id", "src"), "src", "left_semi") \
+    return GraphInputs(spark, root).edges.join(high.withColumnRenamed("node_id", "src"), "src", "left_semi") \
         .select("src", "dst", "weight")
 
 

@@ -14,7 +14,7 @@ from ringscope.operators.ranking import dense_index
 from ringscope.operators.risk import seller_profiles as _profiles
 from ringscope.plans.graph_jobs import RISK_TABLE, publish_table, table_root
 from ringscope.plans.inputs import (SELLER_RISK_MASTER_SQL, SHARED_BANK_PAIRS_SQL,
-                                    bank_pairs, stored_risk, table, with_risk)
+                                    stored_risk, table, with_risk)
 
 
 def seller_risk_master(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def seller_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return reports.kpis(stored_risk(spark, root), bank_pairs(spark, root))
+    return reports.kpis(stored_risk(spark, root))
 
 
 def risk_by_city(spark: SparkSession, root: str) -> DataFrame:

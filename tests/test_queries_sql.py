@@ -5,7 +5,8 @@ import pytest
 
 from conftest import duck
 from helpers import assert_same
-from ringscope.plans import graph_jobs, inputs, loading, network_views, risk_reports
+from ringscope.plans import (graph_jobs, inputs, investigation, loading, network_views,
+                             risk_reports)
 
 CASES = {
     "seller_risk_master": (risk_reports.seller_risk_master, inputs.SELLER_RISK_MASTER_SQL),
@@ -51,6 +52,23 @@ CASES = {
                               network_views.NEW_HIGH_RISK_SELLERS_SQL),
     "has_new_high_risk": (network_views.has_new_high_risk, network_views.HAS_NEW_HIGH_RISK_SQL),
     "recent_alerts": (network_views.recent_alerts, network_views.RECENT_ALERTS_SQL),
+    "graph_input_tables": (graph_jobs.graph_input_tables, graph_jobs.GRAPH_INPUT_TABLES_SQL),
+    "undirected_order_graph_edges": (graph_jobs.undirected_order_graph_edges,
+                                     graph_jobs.UNDIRECTED_ORDER_GRAPH_EDGES_SQL),
+    "risk_by_levels": (risk_reports.risk_by_levels, risk_reports.RISK_BY_LEVELS_SQL),
+    "filtered_risk_table": (risk_reports.filtered_risk_table, risk_reports.FILTERED_RISK_TABLE_SQL),
+    "flagged_sellers": (risk_reports.flagged_sellers, risk_reports.FLAGGED_SELLERS_SQL),
+    "centrality_vs_risk": (risk_reports.centrality_vs_risk, risk_reports.CENTRALITY_VS_RISK_SQL),
+    "community_members": (risk_reports.community_members, risk_reports.COMMUNITY_MEMBERS_SQL),
+    "top_pagerank_sellers": (risk_reports.top_pagerank_sellers, risk_reports.TOP_PAGERANK_SELLERS_SQL),
+    "risk_by_city": (risk_reports.risk_by_city, risk_reports.RISK_BY_CITY_SQL),
+    "risk_by_platform": (risk_reports.risk_by_platform, risk_reports.RISK_BY_PLATFORM_SQL),
+    "ring_count": (risk_reports.ring_count, risk_reports.RING_COUNT_SQL),
+    "clean_orders": (investigation.clean_orders, investigation.CLEAN_ORDERS_SQL),
+    "warehouse_risk": (investigation.warehouse_risk, investigation.WAREHOUSE_RISK_SQL),
+    "ring_case_files": (investigation.ring_case_files, investigation.RING_CASE_FILES_SQL),
+    "alert_audit": (investigation.alert_audit, investigation.ALERT_AUDIT_SQL),
+    "louvain_modularity": (investigation.louvain_modularity, investigation.LOUVAIN_MODULARITY_SQL),
 }
 
 
