@@ -12,10 +12,11 @@ in these steps:
    Short lists give all their pairs.
 3. The sketch of the union estimates the similarity of a pair and drops
    what is clearly too far apart.
-4. The full shingle sets decide. A text that only just misses its typical
-   text may still be linked with one that shares its own edits, so its
-   pairs with few common values are checked as well.
-5. Connected pairs form a group.
+4. The full shingle sets decide, and connected pairs form a first group.
+5. Texts of different groups may still be linked through edits that they share
+   with each other but not with their typical text. Two texts that meet in a long
+   list have a typical text in common, so the full sets of all texts around
+   a typical text are compared wherever they are in different groups.
 
 A null or empty text has an empty set and is alone in its group. A text with
 fewer words than a shingle is one shingle. Rows that repeat a key share its group.
@@ -24,6 +25,7 @@ fewer words than a shingle is one shingle. Rows that repeat a key share its grou
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +40,10 @@ from ringscope.operators.util import StepTables
 
 KEPT_VALUES = 64
 SHORT_LIST = 6
-# The same for a text that just missed its typical text.
-SHORT_LIST_OF_MISSED = 64
-# Pairs that fewer lists propose only matter where a text just missed its typical text.
+# Linked texts share at least this many lists.
 OFTEN = 3
+# Shingles of the texts that one task compares with as many others.
+COMPARED_AT_ONCE = 1 << 17
 
 
 def shingles(texts: pa.Array, size: int) -> Words:
@@ -136,6 +138,34 @@ def are_linked(size: int, percent: int) -> Column:
     return compare("text_a", "text_b")
 
 
+def links_between(size: int, percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Pairs of groups (a, b) that a link joins, from texts with their ``component``.
+    Texts on the ``left`` are compared with all others by their full sets."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        names = rows["component"].combine_chunks().dictionary_encode()
+        component, left = names.indices.to_numpy(), rows["left"].to_numpy()
+        sets = shingles(rows["text"].combine_chunks(), size)
+        n, owner = sets.counts, sets.owner()
+        right = np.flatnonzero(~left[owner])
+        right = right[np.argsort(sets.hashes[right])]
+        hashes, owner = sets.hashes[right], owner[right]
+        found = set()
+        for i in np.flatnonzero(left):
+            own = sets.hashes[sets.first[i]:sets.first[i + 1]]
+            start = np.searchsorted(hashes, own)
+            times = np.searchsorted(hashes, own, "right") - start
+            at = np.repeat(start - times.cumsum() + times, times) + np.arange(times.sum())
+            both = np.bincount(owner[at], minlength=len(n))
+            linked = (both > 0) & (100 * both >= percent * (n[i] + n - both)) & (component != component[i])
+            found.update((component[i], other) for other in np.unique(component[linked]))
+        ends = np.array(sorted(found), np.int64).reshape(-1, 2)
+        return pa.table({"a": names.dictionary.take(pa.array(ends[:, 0])),
+                         "b": names.dictionary.take(pa.array(ends[:, 1]))})
+
+    return compare
+
+
 def _shared_values(sets: DataFrame) -> DataFrame:
     """Inverted lists: a row for each text and retained value ``v`` that more
     than one text has, with the number of ``texts``, the size ``band`` of the text
@@ -157,21 +187,56 @@ def _shared_values(sets: DataFrame) -> DataFrame:
                     (F.col("typical") / kept + F.log("copies")).alias("rank"), F.inline(rarest)))
 
 
-def _candidates(shared: DataFrame) -> DataFrame:
-    """Pairs (a, b) with a < b and the number of lists that proposed them."""
+def _around_typical(shared: DataFrame) -> DataFrame:
+    """Every text of a long list (``id``) with the typical texts of its size
+    (``hub``), itself included, and the number of lists they share."""
     long_lists = shared.where(F.col("texts") > SHORT_LIST)
     typical = (long_lists.groupBy("v", "band").agg(F.max(F.struct("rank", "id")).alias("top"))
                .select("v", "band", F.col("top.id").alias("hub")))
-    to_typical = (long_lists.select("v", "id", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)]))
-                                    .alias("band"))
-                  .join(typical, ["v", "band"]).select("id", "hub"))
+    return (long_lists.select("v", "id", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])).alias("band"))
+            .join(typical, ["v", "band"]).groupBy("id", "hub").agg(F.count("*").alias("lists")))
+
+
+def _candidates(shared: DataFrame, around: DataFrame) -> DataFrame:
+    """Pairs (a, b) with a < b that enough lists propose."""
     short = (shared.where(F.col("texts") <= SHORT_LIST).groupBy("v")
              .agg(F.sort_array(F.collect_list("id")).alias("ids"))
              .select("ids", F.explode("ids").alias("id"))
-             .select("id", F.explode(F.filter("ids", lambda x: x > F.col("id"))).alias("hub")))
-    return (to_typical.unionAll(short).where("id != hub")
+             .select("id", F.explode(F.filter("ids", lambda x: x > F.col("id"))).alias("hub"), F.lit(1).alias("lists")))
+    return (around.unionAll(short).where("id != hub")
             .groupBy(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-            .agg(F.count("*").alias("lists")))
+            .agg(F.sum("lists").alias("lists")).where(F.col("lists") >= OFTEN).select("a", "b"))
+
+
+def _apart(steps: StepTables, around: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The texts around each typical text that has several groups around it. Those
+    outside its largest group are ``stray``: one of them is in every pair of texts from
+    different groups. ``parts`` and ``stray_parts`` tell into how many tasks to deal them."""
+    members = steps.write(around.select("id", "hub").join(sets.select("id", "n"), "id").join(groups, "id", "left")
+                          .withColumn("component", F.coalesce("component", "id")))
+    several = steps.write(
+        members.groupBy("hub", "component").agg(F.sum("n").alias("n"))
+        .groupBy("hub").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("all"))
+        .where("all > top.n")
+        .select("hub", F.col("top.component").alias("main"),
+                F.ceil(F.col("all") / COMPARED_AT_ONCE).cast("int").alias("parts"),
+                F.ceil((F.col("all") - F.col("top.n")) / COMPARED_AT_ONCE).cast("int").alias("stray_parts")))
+    return (members.join(several, "hub")
+            .select("hub", "id", "component", (F.col("component") != F.col("main")).alias("stray"),
+                    "parts", "stray_parts"))
+
+
+def _dealt(apart: DataFrame) -> DataFrame:
+    """Every part of the stray texts (``left``) with every part of all texts."""
+    def side(rows: DataFrame, left: bool) -> DataFrame:
+        own, other = ("stray_parts", "parts") if left else ("parts", "stray_parts")
+        place = F.pmod(F.xxhash64("id"), F.col(own)).cast("int")
+        each = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        return rows.select("hub", "component", "text", F.lit(left).alias("left"), place.alias("own"), each.alias("other"))
+
+    left, right = side(apart.where("stray"), True), side(apart, False)
+    return (left.withColumnsRenamed({"own": "i", "other": "j"})
+            .unionByName(right.withColumnsRenamed({"own": "j", "other": "i"})))
 
 
 def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
@@ -190,7 +255,7 @@ def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "
                        .dropDuplicates(["id"]).drop("fingerprint"))
     early.close()
     shared = steps.write(_shared_values(sets))
-    pairs = steps.write(_candidates(shared))
+    around = steps.write(_around_typical(shared))
 
     def sides(some: DataFrame, rows: DataFrame, column: str) -> DataFrame:
         for end in ("a", "b"):
@@ -200,30 +265,23 @@ def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "
     def near(some: DataFrame) -> DataFrame:
         return steps.write(sides(some, sets, "outline").where(may_be_linked(percent)).select("a", "b"))
 
-    def ends(some: DataFrame) -> DataFrame:
-        return some.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-
-    often = near(pairs.where(F.col("lists") >= OFTEN).select("a", "b"))
-    needed = steps.write(ends(often))
-    ready = steps.write(with_keys_of(texts, needed, "id").dropDuplicates(["id"]).join(needed, "id"))
-
-    def checked(some: DataFrame) -> DataFrame:
-        return steps.write(sides(some, ready, "text").select("a", "b", are_linked(shingle, percent).alias("linked")))
-
-    first = checked(often)
-    missed = steps.write(ends(first.where("not linked")).join(ends(first.where("linked")), "id", "left_anti"))
-    short = shared.where(F.col("texts") <= SHORT_LIST_OF_MISSED).select("v", "id")
-    rest = (pairs.where(F.col("lists") < OFTEN).select("a", "b")
-            .unionAll(short.join(missed, "id").withColumnRenamed("id", "other").join(short, "v")
-                      .where("id != other").select(F.least("id", "other"), F.greatest("id", "other"))))
-    second = checked(near(rest.join(missed.toDF("a"), "a", "left_semi")
-                          .unionAll(rest.join(missed.toDF("b"), "b", "left_semi"))
-                          .distinct().join(often, ["a", "b"], "left_anti")))
-    links = first.unionAll(second).where("linked").select("a", "b")
+    def texts_of(ids: DataFrame) -> DataFrame:
+        ids = steps.write(ids.distinct())
+        return steps.write(with_keys_of(texts, ids, "id").dropDuplicates(["id"]).join(ids, "id"))
+
+    pairs = near(_candidates(shared, around))
+    ready = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    links = steps.write(sides(pairs, ready, "text").where(are_linked(shingle, percent)).select("a", "b"))
     groups = smallest_reachable(steps, links)
+    apart = steps.write(_apart(steps, around, sets, groups))
+    kind = texts.schema["id"].dataType.simpleString()
+    between = steps.write(_dealt(apart.join(texts_of(apart.select("id")), "id")).groupBy("hub", "i", "j")
+                          .applyInArrow(links_between(shingle, percent), f"a {kind}, b {kind}").distinct())
+    wider = smallest_reachable(steps, between).toDF("group", "wider")
     return (members.join(groups.withColumnRenamed("id", "first"), "first", "left")
+            .withColumn("group", F.coalesce("component", "first", "id")).join(wider, "group", "left")
             .select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "first", "id").alias("component_id")))
+                    F.coalesce("wider", "group").alias("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

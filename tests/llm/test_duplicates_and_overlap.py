@@ -58,6 +58,23 @@ def test_groups_equal_brute_force(table):
         assert {r.doc_id: r.n_shingles for r in found} == {k: len(shingles(t, size)) for k, t in texts.items()}
 
 
+def test_chains_of_revisions_stay_whole(table):
+    # Made up for the test: every revision changes a few words of the one before, so far ones differ.
+    draw = random.Random(11)
+    texts = {}
+    for page in range(3):
+        words = [draw.choice(STOCK) + str(draw.randrange(40)) for _ in range(100)]
+        for i in range(200):
+            texts[1000 * page + i] = " ".join(words)
+            for _ in range(2):
+                words[draw.randrange(100)] = draw.choice(STOCK) + str(draw.randrange(40))
+    for size in (2, 5):
+        found = near_duplicate_groups(table([(k, t, "x") for k, t in texts.items()], DOCS), shingle=size).collect()
+        expected = grouped(texts, size)
+        assert set(expected.values()) == {0, 1000, 2000}
+        assert {r.doc_id: r.component_id for r in found} == expected
+
+
 def test_one_of_each_group_stays(table):
     docs = table([(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (2, "A b c d e f", "y"), (3, None, "z")], DOCS)
     kept = drop_near_duplicates(docs)
