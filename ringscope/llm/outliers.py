@@ -7,8 +7,10 @@ estimates centre and covariance from the three quarters of the documents that li
 closest together, so that junk cannot stretch the estimate that should expose it.
 Documents far from the centre by Mahalanobis distance are rejected.
 
-Groups of fewer than ``MIN_GROUP`` documents are estimated together. A null text
-has no words; its statistics are 0. A null language or source is a group of its own.
+A document whose language and source have fewer than ``MIN_GROUP`` documents is judged
+by the estimate of its whole language, and one of a rare language by that of all
+documents. A null text has no words; its statistics are 0. A null language or source
+is a group of its own.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 from ringscope.operators.util import StepTables
 
 WINDOW = 5
-MIN_GROUP = 200
+# Ten documents for each statistic.
+MIN_GROUP = 40
 CORE = 0.75
 MAX_STEPS = 30
 # Change of the log determinant at which a group's estimate counts as settled.
@@ -144,6 +147,25 @@ def with_distance(steps: StepTables, rows: DataFrame) -> DataFrame:
         .select(*rows.columns, "distance"))
 
 
+def _grouped(steps: StepTables, counted: DataFrame) -> DataFrame:
+    """The rows with the ``group`` that judges them. A group that stands in for
+    small ones also gets its other rows, not ``judged``, to estimate from."""
+    # A group's name says which values are null; the empty name is for all documents.
+    pair, lang = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
+    pairs = counted.groupBy(pair.alias("pair"), lang.alias("of")).agg(F.count("*").alias("n"))
+    langs = pairs.groupBy("of").agg(F.sum("n").alias("in_lang"), F.min("n").alias("least"))
+    sizes = steps.write(pairs.join(langs, "of"))
+    small, rare = F.col("n") < MIN_GROUP, F.col("in_lang") < MIN_GROUP
+    own = F.when(~small, F.col("pair")).when(~rare, F.col("of")).otherwise("")
+    needed = [F.when(~rare & (F.col("least") < MIN_GROUP), F.col("of"))]
+    if not sizes.where(rare).isEmpty():
+        needed.append(F.lit(""))
+    groups = sizes.select("pair", own.alias("own"), F.explode(F.array_distinct(F.array_compact(
+        F.array(own, *needed)))).alias("group"))
+    return (counted.withColumn("pair", pair).join(groups, "pair")
+            .withColumn("judged", F.col("group") == F.col("own")).drop("pair", "own", "lang", "source"))
+
+
 def quality_rules(docs: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str = "lang",
                   source: str = "source", cutoff: float = CUTOFF) -> DataFrame:
     """Text statistics of every row, whether they fail fixed rules (fewer than
@@ -159,14 +181,9 @@ def quality_rules(docs: DataFrame, *, key: str = "doc_id", text: str = "text", l
                 F.col("s.lines.n").cast("long").alias("n_lines"),
                 (F.col("s.lines.n") - F.col("s.lines.distinct")).cast("long").alias("n_dup_lines"),
                 F.col("s.words.repeated").cast("long").alias("n_repeat_words")))
-    # A group's name says which values are null; the empty name is for all small groups.
-    name = F.to_json(F.struct("lang", "source"))
-    large = steps.write(counted.groupBy(name.alias("group")).count().where(F.col("count") >= MIN_GROUP).select("group"))
-    rows = steps.write(counted.withColumn("name", name).join(large, F.col("name") == F.col("group"), "left")
-                       .withColumn("group", F.coalesce("group", F.lit(""))).drop("name", "lang", "source")
-                       .withColumns({n: make() for n, (make, _) in STATISTICS.items()}))
+    rows = steps.write(_grouped(steps, counted).withColumns({n: make() for n, (make, _) in STATISTICS.items()}))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (with_distance(steps, rows)
+    return (with_distance(steps, rows).where("judged")
             .select(F.col("id").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), (~failed & (F.col("distance") <= cutoff)).alias("kept"), "distance"))
 

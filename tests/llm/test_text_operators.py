@@ -104,3 +104,20 @@ def test_outliers_are_rejected(table):
     kept = {r.doc_id: r.kept for r in quality_rules(docs).collect()}
     assert len(kept) == len(rows)
     assert [k for k, v in kept.items() if v] == [k for k in kept if k < 300]
+
+
+def test_small_groups_are_judged_by_their_language(table):
+    # Made up for the test: two languages in small sources, one with long words and one with short.
+    draw = random.Random(9)
+
+    def text(end, n=80):
+        return " ".join(draw.choice(STOCK) + end for _ in range(n))
+    rows = [(i, text(""), "en", "s") for i in range(300)]
+    rows += [(i, text("ungsgemeinschaft"), "de", f"s{i % 10}") for i in range(300, 400)]
+    rows += [(i, text(""), "de", f"s{i % 10}") for i in range(400, 405)]
+    rows += [(i, text(""), "fr", f"s{i % 10}") for i in range(500, 600)] + [(700, text(""), "nl", "s")]
+    docs = table(rows, "doc_id long, text string, lang string, source string")
+    found = quality_rules(docs).collect()
+    assert sorted(r.doc_id for r in found) == [r[0] for r in rows]
+    kept = {r.doc_id for r in found if r.kept}
+    assert kept == {r[0] for r in rows} - set(range(400, 405))
