@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ringscope.operators.util import StepTables
 
 RATIO = 0.1
-# A line on fewer pages than this is never boilerplate, however small the site.
-MIN_PAGES = 5
+# Every line of a single page is on all pages of its site; from two on the ratio decides.
+MIN_PAGES = 2
 
 
 def _line_key(line: Column) -> Column:

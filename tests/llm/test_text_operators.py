@@ -27,6 +27,16 @@ def test_lines_common_on_their_site_go(table):
     assert drop_boilerplate(pages, site="site").columns == pages.columns
 
 
+def test_small_sites_lose_the_same_share(table):
+    rows = [(i, "two", f"Menu\nown {i}") for i in range(2)] + [(10, "one", "Menu\nown")]
+    rows += [(i, "fifteen", f"own {i}" + "\nFooter" * (i < 22)) for i in range(20, 35)]
+    rows += [(i, "thirty", f"own {i}" + "\nFooter" * (i < 43)) for i in range(40, 70)]
+    found = {r.page_id: r.text for r in drop_boilerplate(
+        table(rows, "page_id long, site string, text string"), site="site").collect()}
+    assert (found[0], found[1], found[10]) == ("own 0", "own 1", "Menu\nown")
+    assert (found[20], found[40]) == ("own 20", "own 40\nFooter")
+
+
 def test_visible_lines(table):
     html = "<style>p{}</style><p>One <b>two</b></p><script>var t='</p>'</script><div>a &amp;lt; b</div><!-- x -->"
     assert table([(html,)], "html string").select(visible_lines(F.col("html"))).first()[0] == "One two\na &lt; b"
