@@ -201,10 +201,12 @@ def _scored(shared, bits: int, base: float) -> Callable:
                 sums = [np.add.reduceat(x, starts) for x in (
                     (seen > 0)[places].astype(np.int64), np.log10(chance)[places],
                     np.where(shared.value["owned"][number][back], smoothed, 0.0))]
+                n = len(starts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["ids"], batch.schema.field("ids").type.value_type), pa.array(row["held_out"]),
+                    [pa.array(np.full(n, row["block"], np.int64)), pa.array(np.arange(n)),
+                     pa.array(row["ids"], batch.schema.field("ids").type.value_type), pa.array(row["held_out"]),
                      pa.array(row["lengths"], pa.int64()), *map(pa.array, sums)],
-                    ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+                    ["block", "place", "id", "held_out", "n_tokens", "n_known", "base_score", "score"])
     return score
 
 
@@ -260,12 +262,15 @@ def score_texts(docs: DataFrame, held_out: Column, *, key: str = "doc_id", text:
         shared = spark.sparkContext.broadcast(_part_of_filter(held, owned))
         scores.append(counted.mapInArrow(
             _scored(shared, bits, base),
-            f"id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
+            f"block long, place long, id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
     whole = scores[0]
     if len(scores) > 1:
         for more in scores[1:]:
             whole = whole.unionAll(more)
-        whole = whole.groupBy("id", "held_out", "n_tokens", "n_known", "base_score").agg(F.sum("score").alias("score"))
+        # By place, since rows may repeat a text and its id.
+        whole = whole.groupBy("block", "place").agg(
+            *[F.first(c).alias(c) for c in ("id", "held_out", "n_tokens", "n_known", "base_score")],
+            F.sum("score").alias("score"))
     return whole.select(F.col("id").alias(key), "held_out", "n_tokens", "n_known",
                         F.lit(learnt).cast("long").alias("train_tokens"), "base_score", "score")
 

@@ -55,6 +55,17 @@ def test_language_model_base_is_exact_and_model_is_better(table):
         assert sum(r.score for r in test) > sum(r.base_score for r in test)
 
 
+def test_repeated_rows_keep_their_own_score(table):
+    draw = random.Random(12)
+    docs = [(i, " ".join(draw.choice(STOCK) for _ in range(30))) for i in range(40)]
+    docs += [docs[5]] * 2 + [docs[6]] + [(None, "river stone")] * 2
+    whole, parts = (sorted((r.doc_id or -1, r.score) for r in score_texts(
+        table(docs, DOCS), F.coalesce(F.col("doc_id") % 5 == 0, F.lit(True)), part_bytes=size).collect())
+        for size in (1 << 20, 8))
+    assert len(parts) == len(docs)
+    assert all(a[0] == b[0] and math.isclose(a[1], b[1]) for a, b in zip(whole, parts))
+
+
 def test_patterns_take_the_leftmost_match():
     # Made up for the test: fragments that nearly form addresses and numbers.
     draw = random.Random(6)
