@@ -13,9 +13,9 @@ percentage. The join finds every such pair's group in these steps:
    for the overlap that a link needs, nothing below them is compared.
 4. The full sets decide about the pairs that are left.
 
-The walk goes over the trees twice. First the most typical document of each tree meets all
-others, which links a large group of near copies through a number of pairs that grows with
-the group only. Then documents that are still in different groups meet each other.
+Trees of more than a few documents are walked twice. First the most typical document of each
+tree meets all others, which links a large group of near copies through a number of pairs that
+grows with the group only. Then documents that are still in different groups meet each other.
 
 Rows are documents of their own, also when they repeat an id. A null or empty text has an
 empty set and is linked with nothing. A text with fewer words than a shingle is one shingle.
@@ -40,9 +40,11 @@ from ringscope.llm.text import binary_column, blocks, mix
 from ringscope.operators.util import StepTables
 
 # Texts from which the order of shingles is taken. The result is the same for any order.
-SAMPLED_TEXTS = 10_000
-FREQUENT_FROM = 10
+SAMPLED_TEXTS = 20_000
+FREQUENT_FROM = 4
 FAN_OUT = 8
+# In trees of so few documents all meet each other at once.
+SMALL_TREE = 6
 # Documents of a list that one tree holds; longer lists are dealt to several.
 TREE_SIZE = 2048
 ROWS_AT_ONCE = 8192
@@ -121,6 +123,18 @@ def walk(left: list[Nodes], right: list[Nodes], percent: int) -> Iterator[tuple[
                           np.repeat(first_b[b], count) + place % wide))
 
 
+def _of_equal_width(packed: list[bytes]) -> np.ndarray:
+    """Signatures as rows of 64-bit words. Those of twice the smallest width are folded."""
+    lengths = np.array([len(p) // 8 for p in packed])
+    width = lengths.min()
+    bits = np.empty((len(packed), width), np.uint64)
+    for length in np.unique(lengths):
+        at = np.flatnonzero(lengths == length)
+        words = np.frombuffer(b"".join([packed[i] for i in at]), np.uint64)
+        bits[at] = np.bitwise_or.reduce(words.reshape(len(at), -1, width), axis=1)
+    return bits
+
+
 def close_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
     """Pairs (a, b) with a < b, from rows of one size band: ``tree``, ``id``, ``n``,
     ``component``, ``bits``, and whether a row stands in the ``left`` and ``right`` tree."""
@@ -128,8 +142,7 @@ def close_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
     def compare(rows: pa.Table) -> pa.Table:
         names = ("tree", "id", "n", "component", "left", "right")
         tree, ids, n, component, left, right = (rows[c].to_numpy() for c in names)
-        packed = rows["bits"].to_pylist()
-        bits = np.frombuffer(b"".join(packed), np.uint64).reshape(len(packed), -1)
+        bits = _of_equal_width(rows["bits"].to_pylist())
         both = np.intersect1d(tree[left], tree[right])
         ends, sides = [], []
         for side in (left, right):
@@ -167,13 +180,12 @@ def frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarr
 
 
 def signed_set(text: Column, size: int, percent: int, frequent: Broadcast) -> Column:
-    """Struct of the set's size ``n``, its 128-bit ``fingerprint``, the ``listed`` shingles
-    and two ``signatures``: for the set's own size band and for the next. The bands are so
-    wide that linked sets are in the same or in neighbouring ones."""
+    """Struct of the set's size ``n``, its 128-bit ``fingerprint``, the ``listed`` shingles,
+    the size ``band`` and the signature ``bits``. The bands are so wide that linked sets are
+    in the same or in neighbouring ones. A signature has the width of the next band."""
     step = np.log(100 / percent) + 1e-9
-    signature = "struct<band: int, bits: binary>"
 
-    @F.arrow_udf(f"n long, fingerprint binary, listed array<long>, signatures array<{signature}>")
+    @F.arrow_udf("n long, fingerprint binary, listed array<long>, band int, bits binary")
     def signed(texts: pa.Array) -> pa.Array:
         parts = [_signed_block(shingles(texts.slice(a, b - a), size), percent, step, *frequent.value)
                  for a, b in blocks(texts)]
@@ -197,23 +209,15 @@ def _signed_block(sets, percent, step, values, classes) -> pa.Array:
     lists = pa.ListArray.from_arrays(pa.array(np.append(0, length.cumsum()), pa.int32()),
                                      pa.array(sets.hashes[listed].view(np.int64)))
 
-    full = np.flatnonzero(n)
-    band = np.repeat((np.log(n[full]) / step).astype(np.int32), 2)
-    band[1::2] += 1
-    width = 4 << np.maximum(np.ceil((band + 1) * step / np.log(2)).astype(np.int64), 4)
+    band = (np.log(np.maximum(n, 1)) / step).astype(np.int32)
+    width = np.where(n > 0, 2 << np.maximum(np.ceil((band + 2) * step / np.log(2)).astype(np.int64), 5), 0)
     start = np.append(0, width.cumsum())
     flags = np.zeros(start[-1], bool)
-    of_full = np.repeat(np.arange(len(full)), n[full])
-    for k in (0, 1):
-        mine = 2 * of_full + k
-        flags[start[mine] + (sets.hashes % width[mine].astype(np.uint64)).astype(np.int64)] = True
-    data = np.packbits(flags, bitorder="little")
-    bits = pa.Array.from_buffers(pa.binary(), len(band), [
-        None, pa.py_buffer((start // 8).astype(np.int32)), pa.py_buffer(data)])
-    both = pa.StructArray.from_arrays([pa.array(band), bits], ["band", "bits"])
-    signatures = pa.ListArray.from_arrays(pa.array(np.append(0, 2 * (n > 0).cumsum()), pa.int32()), both)
-    return pa.StructArray.from_arrays([pa.array(n), binary_column(list(marks)), lists, signatures],
-                                      ["n", "fingerprint", "listed", "signatures"])
+    flags[start[owner] + (sets.hashes % width[owner].astype(np.uint64)).astype(np.int64)] = True
+    bits = pa.Array.from_buffers(pa.binary(), len(n), [
+        None, pa.py_buffer((start // 8).astype(np.int32)), pa.py_buffer(np.packbits(flags, bitorder="little"))])
+    return pa.StructArray.from_arrays([pa.array(n), binary_column(list(marks)), lists, pa.array(band), bits],
+                                      ["n", "fingerprint", "listed", "band", "bits"])
 
 
 def _trees(steps: StepTables, sets: DataFrame) -> DataFrame:
@@ -256,7 +260,7 @@ def _close(steps: StepTables, members: DataFrame, signatures: DataFrame, percent
     """Pairs of documents of different groups that the trees leave."""
     rows = steps.write(_dealt(members))
     bins = F.lit(rows.count() // ROWS_AT_ONCE + 1)
-    return steps.write(rows.join(signatures, ["id", "band"])
+    return steps.write(rows.join(signatures, "id")
                        .withColumn("bin", F.pmod(F.xxhash64("tree"), bins))
                        .groupBy("band", "bin").applyInArrow(close_pairs(percent), "a long, b long").distinct())
 
@@ -282,16 +286,15 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                          .select("id", "key", "text", "s.*"))
     equal = steps.write(signed.where("n > 0").groupBy("n", "fingerprint")
                         .agg(F.min("id").alias("id"), F.min("key").alias("key")))
-    sets = steps.write(signed.select("id", "listed", "signatures").join(equal.select("id", "n"), "id")
-                       .withColumn("band", F.col("signatures")[0]["band"]))
-    signatures = sets.select("id", "n", F.inline("signatures"))
+    sets = signed.select("id", "n", "listed", "band").join(equal.select("id"), "id", "left_semi")
+    signatures = signed.select("id", "n", "bits")
     texts = signed.select("id", "text")
     trees = _trees(steps, sets)
 
-    alone = trees.withColumns({"component": F.col("id"), "left": F.col("id") == F.col("hub")})
+    alone = trees.withColumns({"component": F.col("id"), "left": (F.col("id") == F.col("hub")) | (F.col("texts") <= SMALL_TREE)})
     links = _linked(steps, _close(steps, alone, signatures, percent), texts, shingle, percent)
     groups = smallest_reachable(steps, links)
-    grouped = steps.write(trees.drop("hub").join(groups, "id", "left")
+    grouped = steps.write(trees.where(F.col("texts") > SMALL_TREE).drop("hub").join(groups, "id", "left")
                           .withColumn("component", F.coalesce("component", "id")))
     main = (grouped.groupBy("v", "band", "component").agg(F.count("*").alias("n"))
             .groupBy("v", "band").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("groups"))
