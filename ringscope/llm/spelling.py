@@ -23,10 +23,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ringscope.llm.filters import bits_of, known
 from ringscope.llm.text import blocks
 from ringscope.operators.util import StepTables
 
@@ -86,32 +88,37 @@ def reduced(words: pa.Array) -> pa.Array:
     return pa.array(out.view(np.int64))
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def one_edit_around(words: pa.Array) -> pa.Array:
-    """The codes of each reduced word and of all that one edit over the symbols makes of it."""
-    out = [None] * len(words)
-    for at, symbols in _by_length(words.to_pylist()):
-        size = symbols.shape[1]
-        powers = _powers(size)
-        heads = _codes(symbols, powers)
-        weights = powers[size::-1]  # of a symbol that is inserted at each place
-        tails = heads[:, -1:] - heads * weights
-        edits = [heads[:, :-1] * weights[1:] + tails[:, 1:]]
-        for symbol in range(1, int(SYMBOLS) + 1):
-            edits.append((heads * FACTOR + np.uint64(symbol)) * weights + tails)
-            edits.append((heads[:, :-1] * FACTOR + np.uint64(symbol)) * weights[1:] + tails[:, 1:])
-        around = np.sort(np.concatenate(edits, axis=1).view(np.int64), axis=1)
-        new = np.append(np.ones((len(at), 1), bool), around[:, 1:] != around[:, :-1], axis=1)
-        for i, row, kept in zip(at, around, new):
-            out[i] = row[kept]
-    return pa.array(out, pa.list_(pa.int64()))
+def one_edit_around(word: Column, held: Broadcast) -> Column:
+    """The codes of a reduced word and of all that one edit over the symbols makes of it, without
+    those that the filter ``held`` of the vocabulary lacks."""
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def around(words: pa.Array) -> pa.Array:
+        out = [None] * len(words)
+        for at, symbols in _by_length(words.to_pylist()):
+            size = symbols.shape[1]
+            powers = _powers(size)
+            heads = _codes(symbols, powers)
+            weights = powers[size::-1]  # of a symbol that is inserted at each place
+            tails = heads[:, -1:] - heads * weights
+            edits = [heads[:, :-1] * weights[1:] + tails[:, 1:]]
+            for symbol in range(1, int(SYMBOLS) + 1):
+                edits.append((heads * FACTOR + np.uint64(symbol)) * weights + tails)
+                edits.append((heads[:, :-1] * FACTOR + np.uint64(symbol)) * weights[1:] + tails[:, 1:])
+            codes = np.concatenate(edits, axis=1)
+            for i, row, occurs in zip(at, codes, known(held.value, codes)):
+                out[i] = np.unique(row[occurs].view(np.int64))
+        return pa.array(out, pa.list_(pa.int64()))
+
+    return around(word)
 
 
 def near_words(steps: StepTables, words: DataFrame) -> DataFrame:
     """Each word (``word``, ``n``) with each near one (``near``, ``near_n``)."""
     vocabulary = steps.write(words.withColumn("code", reduced("word")))
+    held = words.sparkSession.sparkContext.broadcast(bits_of(vocabulary, F.col("code")))
     codes = vocabulary.groupBy("code").agg(F.min("word").alias("word")).repartition(words.count() // WORDS_AT_ONCE + 1)
-    matches = steps.write(codes.select("code", F.explode(one_edit_around("word")).alias("other"))
+    matches = steps.write(codes.select("code", F.explode(one_edit_around(F.col("word"), held)).alias("other"))
                           .join(vocabulary.select(F.col("code").alias("other")).distinct(), "other"))
     others = vocabulary.toDF("near", "near_n", "other")
     return (vocabulary.join(matches, "code").join(others, "other")
