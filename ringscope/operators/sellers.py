@@ -100,6 +100,23 @@ def identity_star_edges(current: DataFrame, key: str = "bank_account") -> DataFr
             .select(F.col("_root").alias("src"), F.col("node_id").alias("dst")))
 
 
+def lifetime_links(sellers: DataFrame, keys: tuple[str, ...] = ("bank_account", "gst_number")) -> DataFrame:
+    """Edges between sellers that ever had the same account or tax id, over all versions of
+    their rows: each seller with the smallest id that had the value. Spaces, tabs, line breaks
+    and the case of ASCII letters don't matter; NULL and blank values link nothing."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def spelt(key: str):
+        return F.translate(key, upper + " \t\r\n", upper.lower())
+
+    values = F.explode(F.array(*[F.struct(F.lit(k).alias("key"), spelt(k).alias("value")) for k in keys]))
+    held = (sellers.where(F.col("node_id").isNotNull()).select("node_id", values.alias("v"))
+            .select("node_id", "v.*").where("value != ''").distinct())
+    first = held.groupBy("key", "value").agg(F.min("node_id").alias("src"))
+    return (held.join(first, ["key", "value"]).where("node_id != src")
+            .select("src", F.col("node_id").alias("dst")).distinct())
+
+
 def seller_graph_nodes(current: DataFrame) -> DataFrame:
     """Narrow seller node table read by the graph jobs."""
     return current.select("node_id", nan_to_null("return_rate").alias("return_rate"),

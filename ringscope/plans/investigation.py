@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringscope.operators import investigation
+from ringscope.operators import fraud_model, investigation
 from ringscope.operators.components import connected_components
-from ringscope.operators.sellers import identity_star_edges
+from ringscope.operators.sellers import identity_star_edges, lifetime_links
 from ringscope.operators.util import materialize
 from ringscope.plans.graph_jobs import ORDER_GRAPH_EDGES_SQL, GraphInputs, table_root
 from ringscope.plans.inputs import CURRENT_SELLERS_SQL, current, table
@@ -54,6 +54,21 @@ def louvain_modularity(spark: SparkSession, root: str) -> DataFrame:
                                            table(spark, root, "seller_communities"))
 
 
+def fraud_probability(spark: SparkSession, root: str) -> DataFrame:
+    """The fraud probability of every current seller, learned from all others."""
+    return fraud_model.fraud_probability(current(spark, root), table(spark, root, "seller_orders"))
+
+
+def lifetime_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Entities by every account and tax id that sellers ever had, next to those that
+    today's accounts reveal."""
+    sellers = table(spark, root, "sellers")
+    today = materialize(current(spark, root))
+    return investigation.lifetime_entities(
+        today, connected_components(today.select("node_id"), lifetime_links(sellers)),
+        connected_components(today.select("node_id"), identity_star_edges(today)))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

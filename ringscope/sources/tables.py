@@ -39,6 +39,17 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, jpath = _fs_status(spark, path)
+    fs.mkdirs(jpath)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder in ascending order; none if it does not exist."""
+    fs, jpath = _fs_status(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath)) if fs.exists(jpath) else []
+
+
 def file_schema(spark: SparkSession, path: str) -> T.StructType:
     """The schema stored in a table's files (footer metadata only)."""
     return spark.read.parquet(path).schema

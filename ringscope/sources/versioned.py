@@ -14,6 +14,7 @@ follow it to react to new versions.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,7 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
             tag: int | None = None,
             location: str | None = None) -> int:
     """Write ``tables`` as one new version under ``root`` and return its number.
+    One writer at a time may publish to a root.
 
     ``location`` registers already written data (for instance a given
     feature table) as a version without copying it; the data must then sit at
@@ -72,7 +74,8 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     current = latest_version(spark, root)
     version = 0 if current is None else current["version"] + 1
     if location is None:
-        location = f"{root.rstrip('/')}/v={version:09d}"
+        # A name of its own: a publisher that was stopped may have left a part of this version.
+        location = f"{root.rstrip('/')}/v={version:09d}-{uuid.uuid4().hex[:8]}"
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{location}/{name}.parquet")
     pointer = spark.createDataFrame(

@@ -2,7 +2,15 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from ringscope.operators import investigation
+from ringscope.operators.components import connected_components
+from ringscope.operators.fraud_model import fraud_probability
+from ringscope.operators.sellers import lifetime_links
+from ringscope.operators.util import materialize
+from ringscope.plans.inputs import current
+from ringscope.sources.tables import read_table
 
 
 def test_repeated_orders_merge_and_unknown_ends_are_rejected(spark):
@@ -33,3 +41,33 @@ def test_ring_recall_takes_the_largest_share(spark):
     communities = spark.createDataFrame([(1, 7), (2, 7), (3, 7), (4, 8)], "node_id long, community long")
     row = investigation.ring_recall(members, entities, communities).first()
     assert (row.members, row.entity_share, row.community_share) == ([1, 2, 3, 4], 1.0, 0.75)
+
+
+def test_own_flag_has_no_part_in_probability(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    sellers = materialize(current(spark, root))
+    orders = read_table(spark, root, "seller_orders")
+    changed = sellers.where("fraud_flag = 0").agg(F.min("node_id")).first()[0]
+    flipped = sellers.withColumn("fraud_flag", F.when(F.col("node_id") == changed, 1).otherwise(F.col("fraud_flag")))
+    before, after = ({r.node_id: r.probability for r in fraud_probability(rows, orders).collect()}
+                     for rows in (sellers, flipped))
+    assert before.keys() == {r.node_id for r in sellers.select("node_id").collect()}
+    assert all(0 < p < 1 for p in before.values())
+    assert before[changed] == after[changed]
+    assert before != after
+
+
+def test_probability_without_confirmed_cases(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    sellers = current(spark, root).withColumn("fraud_flag", F.lit(None).cast("long"))
+    found = fraud_probability(sellers, read_table(spark, root, "seller_orders").limit(0)).select("probability").distinct()
+    assert [r.probability for r in found.collect()] == [0.5]
+
+
+def test_lifetime_links_survive_changes_and_spelling(spark):
+    rows = [(1, "AB 12", None), (1, "zz", "G1"), (2, "ab12\t", "G2"), (3, None, "g 1"), (4, " ", ""), (5, None, None),
+            (6, " ", None), (7, "É1", None), (8, "é1", None)]
+    sellers = spark.createDataFrame(rows, "node_id long, bank_account string, gst_number string")
+    ids = sellers.select("node_id").distinct()
+    found = connected_components(ids, lifetime_links(sellers)).collect()
+    assert {r.node_id: r.component for r in found} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8}
