@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +48,7 @@ def fraud_probability(current: DataFrame, orders: DataFrame, folds: int = FOLDS)
         "fold": F.pmod(F.xxhash64("node_id"), F.lit(folds)).cast("int"),
         "label": F.when(F.col("fraud_flag").isin(0, 1), F.col("fraud_flag")).cast("double")})
     rows = materialize(VectorAssembler(inputCols=TRAITS, outputCol="traits").transform(rows)
-                       .select("node_id", "fraud_flag", "fold", "label", "traits"))
+                       .select("node_id", "fraud_flag", "fold", "label", "traits", *TRAITS))
     known = {r.fold: (r.n, r.flagged or 0) for r in rows.groupBy("fold").agg(
         F.count("label").alias("n"), F.sum("label").alias("flagged")).collect()}
     model = LogisticRegression(featuresCol="traits", regParam=1e-3, maxIter=50)
@@ -59,8 +58,8 @@ def fraud_probability(current: DataFrame, orders: DataFrame, folds: int = FOLDS)
         n, flagged = (sum(v[i] for f, v in known.items() if f != fold) for i in (0, 1))
         if 0 < flagged < n:
             fitted = model.fit(rows.where((F.col("fold") != fold) & F.col("label").isNotNull()))
-            chance = vector_to_array("probability")[1]
-            own = fitted.transform(own)
+            sums = [F.col(t) * float(w) for t, w in zip(TRAITS, fitted.coefficients)]
+            chance = 1 / (1 + F.exp(-sum(sums, F.lit(float(fitted.intercept)))))
         else:
             chance = F.lit((flagged + 1) / (n + 2))
         # Rounded, because sums over partitions may differ in their last digits.
