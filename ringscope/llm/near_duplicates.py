@@ -15,17 +15,19 @@ in these steps:
 4. The full shingle sets decide, and connected pairs form a first group.
 5. Texts of different groups may still be linked through edits that they share
    with each other but not with their typical text. Two texts that meet in a long
-   list have a typical text in common, so the full sets of all texts around
-   a typical text are compared wherever they are in different groups.
+   list have a typical text in common, so the sketches of all texts around a typical
+   text are compared wherever they are in different groups. The full sets decide
+   again, but only for texts whose sketches leave room for a link.
 
-A null or empty text has an empty set and is alone in its group. A text with
-fewer words than a shingle is one shingle. Rows that repeat a key share its group.
+Every row counts as a document of its own, also when it repeats a key or has none. A
+null or empty text has an empty set and is alone in its group. A text with fewer
+words than a shingle is one shingle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +42,22 @@ from ringscope.operators.util import StepTables
 
 KEPT_VALUES = 64
 SHORT_LIST = 6
-# Linked texts share at least this many lists.
+# Lists that two texts have to share, or fewer if linked texts may have less in common.
 OFTEN = 3
-# Shingles of the texts that one task compares with as many others.
-COMPARED_AT_ONCE = 1 << 17
+# Shingles, or texts by their sketches, that one task compares with as many others.
+SHINGLES_AT_ONCE = 1 << 17
+SKETCHES_AT_ONCE = 1 << 12
+
+
+def _common_in_sketches(percent: int) -> int:
+    """Values that the sketches of linked texts have in common: six standard deviations below the mean."""
+    share = percent / 100
+    return max(1, round(KEPT_VALUES * share - 6 * math.sqrt(KEPT_VALUES * share * (1 - share))))
+
+
+def _lists_to_share(percent: int) -> int:
+    """Linked sets that differ have at least ``percent / (100 - percent)`` shingles in common."""
+    return min(OFTEN, _common_in_sketches(percent), -(-percent // max(100 - percent, 1)))
 
 
 def shingles(texts: pa.Array, size: int) -> Words:
@@ -138,35 +152,62 @@ def are_linked(size: int, percent: int) -> Column:
     return compare("text_a", "text_b")
 
 
+def _overlaps(sets: Words, left: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text on the left with the number of values that it shares with every text on the right."""
+    owner = sets.owner()
+    right = np.flatnonzero(~left[owner])
+    right = right[np.argsort(sets.hashes[right])]
+    hashes, owner = sets.hashes[right], owner[right]
+    for i in np.flatnonzero(left):
+        own = sets.hashes[sets.first[i]:sets.first[i + 1]]
+        start = np.searchsorted(hashes, own)
+        times = np.searchsorted(hashes, own, "right") - start
+        at = np.repeat(start - times.cumsum() + times, times) + np.arange(times.sum())
+        yield i, np.bincount(owner[at], minlength=len(left))
+
+
+def close_by_sketch(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """The texts (``hub``, ``id``) whose sketch leaves room for a link to a text of another group.
+    Texts on the ``left`` are compared with all others."""
+    share = percent / 100
+
+    def compare(rows: pa.Table) -> pa.Table:
+        component, left, n = (rows[c].to_numpy() for c in ("component", "left", "n"))
+        packed = rows["outline"].to_pylist()
+        values = np.frombuffer(b"".join(packed), np.uint32)
+        sketches = Words(values, np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]))
+        close = np.zeros(len(n), bool)
+        for i, both in _overlaps(sketches, left):
+            larger = np.maximum(n, n[i])
+            sampled = np.minimum(1, KEPT_VALUES / larger)  # share of the larger set that its sketch holds
+            margin = np.where(sampled < 1, 6 * math.sqrt(KEPT_VALUES * share * (1 - share)), 1e-6)
+            room = both >= sampled * share / (1 + share) * (n + n[i]) - margin
+            room &= (both > 0) & (component != component[i])
+            close |= room
+            close[i] |= room.any()
+        return rows.select(["hub", "id"]).filter(pa.array(close))
+
+    return compare
+
+
 def links_between(size: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     """Pairs of groups (a, b) that a link joins, from texts with their ``component``.
     Texts on the ``left`` are compared with all others by their full sets."""
 
     def compare(rows: pa.Table) -> pa.Table:
-        names = rows["component"].combine_chunks().dictionary_encode()
-        component, left = names.indices.to_numpy(), rows["left"].to_numpy()
+        component, left = rows["component"].to_numpy(), rows["left"].to_numpy()
         sets = shingles(rows["text"].combine_chunks(), size)
-        n, owner = sets.counts, sets.owner()
-        right = np.flatnonzero(~left[owner])
-        right = right[np.argsort(sets.hashes[right])]
-        hashes, owner = sets.hashes[right], owner[right]
-        found = set()
-        for i in np.flatnonzero(left):
-            own = sets.hashes[sets.first[i]:sets.first[i + 1]]
-            start = np.searchsorted(hashes, own)
-            times = np.searchsorted(hashes, own, "right") - start
-            at = np.repeat(start - times.cumsum() + times, times) + np.arange(times.sum())
-            both = np.bincount(owner[at], minlength=len(n))
+        n, found = sets.counts, set()
+        for i, both in _overlaps(sets, left):
             linked = (both > 0) & (100 * both >= percent * (n[i] + n - both)) & (component != component[i])
             found.update((component[i], other) for other in np.unique(component[linked]))
         ends = np.array(sorted(found), np.int64).reshape(-1, 2)
-        return pa.table({"a": names.dictionary.take(pa.array(ends[:, 0])),
-                         "b": names.dictionary.take(pa.array(ends[:, 1]))})
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
     return compare
 
 
-def _shared_values(sets: DataFrame) -> DataFrame:
+def _shared_values(sets: DataFrame, percent: int) -> DataFrame:
     """Inverted lists: a row for each text and retained value ``v`` that more
     than one text has, with the number of ``texts``, the size ``band`` of the text
     and its ``rank`` as a typical text. ``sets``: id, copies, n, retained.
@@ -177,13 +218,15 @@ def _shared_values(sets: DataFrame) -> DataFrame:
     lists = entries.groupBy("v").agg(F.count("*").alias("texts")).where("texts > 1")
     kept = F.least("n", F.lit(KEPT_VALUES))
     # Least number of common values: exact for sets that fit into a sketch with all
-    # they can be linked with, else half a sketch, five standard deviations below the mean.
-    common = F.when(F.col("n") <= 0.8 * KEPT_VALUES, F.ceil(0.8 * F.col("n"))).otherwise(KEPT_VALUES // 2)
-    rarest = F.slice(F.array_sort("found"), F.lit(1), F.size("found") - common + OFTEN)
+    # they can be linked with.
+    common = (F.when(100 * F.col("n") <= percent * KEPT_VALUES, F.ceil(percent * F.col("n") / 100))
+              .otherwise(_common_in_sketches(percent)))
+    rarest = F.slice(F.array_sort("found"), F.lit(1), F.size("found") - common + _lists_to_share(percent))
+    width = math.log(100 / percent) + 1e-9  # linked texts are in the same or in neighbouring bands
     return (entries.join(lists, "v").groupBy("id")
             .agg(F.collect_list(F.struct("texts", "v")).alias("found"), F.sum(F.log("texts")).alias("typical"))
             .join(sets.select("id", "copies", "n"), "id").where(F.size("found") >= common)
-            .select("id", F.floor(F.log("n") / math.log(1.25)).alias("band"),
+            .select("id", F.floor(F.log("n") / width).alias("band"),
                     (F.col("typical") / kept + F.log("copies")).alias("rank"), F.inline(rarest)))
 
 
@@ -197,7 +240,7 @@ def _around_typical(shared: DataFrame) -> DataFrame:
             .join(typical, ["v", "band"]).groupBy("id", "hub").agg(F.count("*").alias("lists")))
 
 
-def _candidates(shared: DataFrame, around: DataFrame) -> DataFrame:
+def _candidates(shared: DataFrame, around: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) with a < b that enough lists propose."""
     short = (shared.where(F.col("texts") <= SHORT_LIST).groupBy("v")
              .agg(F.sort_array(F.collect_list("id")).alias("ids"))
@@ -205,56 +248,45 @@ def _candidates(shared: DataFrame, around: DataFrame) -> DataFrame:
              .select("id", F.explode(F.filter("ids", lambda x: x > F.col("id"))).alias("hub"), F.lit(1).alias("lists")))
     return (around.unionAll(short).where("id != hub")
             .groupBy(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-            .agg(F.sum("lists").alias("lists")).where(F.col("lists") >= OFTEN).select("a", "b"))
-
-
-def _apart(steps: StepTables, around: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """The texts around each typical text that has several groups around it. Those
-    outside its largest group are ``stray``: one of them is in every pair of texts from
-    different groups. ``parts`` and ``stray_parts`` tell into how many tasks to deal them."""
-    members = steps.write(around.select("id", "hub").join(sets.select("id", "n"), "id").join(groups, "id", "left")
-                          .withColumn("component", F.coalesce("component", "id")))
-    several = steps.write(
-        members.groupBy("hub", "component").agg(F.sum("n").alias("n"))
-        .groupBy("hub").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("all"))
-        .where("all > top.n")
-        .select("hub", F.col("top.component").alias("main"),
-                F.ceil(F.col("all") / COMPARED_AT_ONCE).cast("int").alias("parts"),
-                F.ceil((F.col("all") - F.col("top.n")) / COMPARED_AT_ONCE).cast("int").alias("stray_parts")))
-    return (members.join(several, "hub")
-            .select("hub", "id", "component", (F.col("component") != F.col("main")).alias("stray"),
-                    "parts", "stray_parts"))
+            .agg(F.sum("lists").alias("lists")).where(F.col("lists") >= _lists_to_share(percent)).select("a", "b"))
 
 
-def _dealt(apart: DataFrame) -> DataFrame:
-    """Every part of the stray texts (``left``) with every part of all texts."""
-    def side(rows: DataFrame, left: bool) -> DataFrame:
-        own, other = ("stray_parts", "parts") if left else ("parts", "stray_parts")
-        place = F.pmod(F.xxhash64("id"), F.col(own)).cast("int")
-        each = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-        return rows.select("hub", "component", "text", F.lit(left).alias("left"), place.alias("own"), each.alias("other"))
+def _apart(members: DataFrame, load: Column, at_once: int) -> DataFrame:
+    """The texts around each typical text that has several groups around it, dealt to
+    tasks ``i``, ``j``. Those outside its largest group are ``left``: one of them is in every
+    pair of texts from different groups. Every part of them meets every part of all texts."""
+    several = (members.groupBy("hub", "component").agg(F.sum(load).alias("load"))
+               .groupBy("hub").agg(F.max(F.struct("load", "component")).alias("top"), F.sum("load").alias("all"))
+               .where("all > top.load")
+               .select("hub", F.col("top.component").alias("main"),
+                       F.ceil(F.col("all") / at_once).cast("int").alias("parts"),
+                       F.ceil((F.col("all") - F.col("top.load")) / at_once).cast("int").alias("left_parts")))
 
-    left, right = side(apart.where("stray"), True), side(apart, False)
-    return (left.withColumnsRenamed({"own": "i", "other": "j"})
-            .unionByName(right.withColumnsRenamed({"own": "j", "other": "i"})))
+    def place(parts: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
 
+    def every(parts: str, place: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(parts) - 1), place)
 
-def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
-                          shingle: int = 5, percent: int = 80) -> DataFrame:
-    """One row for each row of ``docs``: its ``key``, ``n_shingles`` and
-    ``component_id``, the smallest key that links of at least ``percent``
-    per cent similarity reach."""
+    right = every("left_parts", lambda i: F.struct(i.alias("i"), place("parts").alias("j"), F.lit(False).alias("left")))
+    left = every("parts", lambda j: F.struct(place("left_parts").alias("i"), j.alias("j"), F.lit(True).alias("left")))
+    return (members.join(several, "hub")
+            .select("hub", "id", "n", "component",
+                    F.inline(F.when(F.col("component") != F.col("main"), F.concat(left, right)).otherwise(right))))
+
+
+def _groups(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``id``, set size ``n`` and ``component``, the smallest id of its group, for every row
+    of a written table with a unique ``id`` and a ``text``."""
     steps, early = (StepTables(docs.sparkSession, name) for name in ("near-duplicates", "sketches"))
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sketches = early.write(texts.select("id", sketch(F.col("text"), shingle).alias("s")).select("id", "s.*"))
+    sketches = early.write(docs.select("id", sketch(F.col("text"), shingle).alias("s")).select("id", "s.*"))
     equal = steps.write(sketches.where("n > 0").groupBy("n", "fingerprint")
                         .agg(F.min("id").alias("first"), F.count("*").alias("copies")))
     members = steps.write(sketches.select("id", "n", "fingerprint")
                           .join(equal.drop("copies"), ["n", "fingerprint"], "left").select("id", "n", "first"))
-    sets = steps.write(sketches.join(equal.select(F.col("first").alias("id"), "copies"), "id")
-                       .dropDuplicates(["id"]).drop("fingerprint"))
+    sets = steps.write(sketches.join(equal.select(F.col("first").alias("id"), "copies"), "id").drop("fingerprint"))
     early.close()
-    shared = steps.write(_shared_values(sets))
+    shared = steps.write(_shared_values(sets, percent))
     around = steps.write(_around_typical(shared))
 
     def sides(some: DataFrame, rows: DataFrame, column: str) -> DataFrame:
@@ -262,34 +294,56 @@ def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "
             some = some.join(rows.select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}")), end)
         return some
 
-    def near(some: DataFrame) -> DataFrame:
-        return steps.write(sides(some, sets, "outline").where(may_be_linked(percent)).select("a", "b"))
-
     def texts_of(ids: DataFrame) -> DataFrame:
         ids = steps.write(ids.distinct())
-        return steps.write(with_keys_of(texts, ids, "id").dropDuplicates(["id"]).join(ids, "id"))
+        return steps.write(with_keys_of(docs.select("id", "text"), ids, "id").join(ids, "id"))
 
-    pairs = near(_candidates(shared, around))
+    pairs = steps.write(sides(_candidates(shared, around, percent), sets, "outline")
+                        .where(may_be_linked(percent)).select("a", "b"))
     ready = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")))
     links = steps.write(sides(pairs, ready, "text").where(are_linked(shingle, percent)).select("a", "b"))
     groups = smallest_reachable(steps, links)
-    apart = steps.write(_apart(steps, around, sets, groups))
-    kind = texts.schema["id"].dataType.simpleString()
-    between = steps.write(_dealt(apart.join(texts_of(apart.select("id")), "id")).groupBy("hub", "i", "j")
-                          .applyInArrow(links_between(shingle, percent), f"a {kind}, b {kind}").distinct())
+
+    gathered = steps.write(around.select("id", "hub").join(sets.select("id", "n"), "id").join(groups, "id", "left")
+                           .withColumn("component", F.coalesce("component", "id")))
+    close = steps.write(steps.write(_apart(gathered, F.lit(1), SKETCHES_AT_ONCE)).join(sets.select("id", "outline"), "id")
+                        .groupBy("hub", "i", "j").applyInArrow(close_by_sketch(percent), "hub long, id long").distinct())
+    apart = steps.write(_apart(gathered.join(close, ["hub", "id"]), F.col("n"), SHINGLES_AT_ONCE))
+    between = steps.write(apart.join(texts_of(apart.select("id")), "id").groupBy("hub", "i", "j")
+                          .applyInArrow(links_between(shingle, percent), "a long, b long").distinct())
     wider = smallest_reachable(steps, between).toDF("group", "wider")
-    return (members.join(groups.withColumnRenamed("id", "first"), "first", "left")
-            .withColumn("group", F.coalesce("component", "first", "id")).join(wider, "group", "left")
-            .select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
-                    F.coalesce("wider", "group").alias("component_id")))
+    return steps.write(members.join(groups.withColumnRenamed("id", "first"), "first", "left")
+                       .withColumn("group", F.coalesce("component", "first", "id")).join(wider, "group", "left")
+                       .select("id", "n", F.coalesce("wider", "group").alias("component")))
+
+
+def _numbered(docs: DataFrame, *columns: Column) -> DataFrame:
+    """A written table of the columns with a unique ``id`` for each row."""
+    return StepTables(docs.sparkSession, "documents").write(
+        docs.select(F.monotonically_increasing_id().alias("id"), *columns))
+
+
+def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
+                          shingle: int = 5, percent: int = 80) -> DataFrame:
+    """One row for each row of ``docs``: its ``key``, ``n_shingles`` and
+    ``component_id``, the smallest key that links of at least ``percent``
+    per cent similarity reach. It is null only where all keys of a group are null."""
+    rows = _numbered(docs, F.col(key).alias("key"), F.col(text).alias("text"))
+    groups = _groups(rows, shingle, percent).join(rows.select("id", "key"), "id")
+    names = groups.groupBy("component").agg(F.min("key").alias("component_id"))
+    return groups.join(names, "component").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest
-    id; documents without text stay. Of rows that repeat an id one stays."""
-    kept = (near_duplicate_groups(docs).where("doc_id = component_id")
-            .select("doc_id").distinct())
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    ``doc_id``; a null id counts as the largest. Documents without text stay, and so do
+    different texts that share an id."""
+    rows = _numbered(docs, F.struct("*").alias("doc"))
+    groups = _groups(rows.select("id", F.col("doc.text").alias("text")), 5, 80)
+    first = F.min(F.struct(F.col("key").isNull().alias("last"), "key", "id"))["id"]
+    kept = (groups.join(rows.select("id", F.col("doc.doc_id").alias("key")), "id")
+            .groupBy("component").agg(first.alias("id")).select("id"))
+    return rows.join(kept, "id", "left_semi").select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,6 +83,27 @@ def test_one_of_each_group_stays(table):
     assert drop_near_duplicates(table([], DOCS)).count() == 0
 
 
+def test_rows_without_or_with_repeated_ids_stay(table):
+    text = " ".join(STOCK)
+    rows = [(None, text, "a"), (None, "only here and nowhere else", "b"), (7, text, "c"), (7, "another text of the same id", "d"),
+            (8, text, "e"), (9, "", "f"), (9, None, "g")]
+    kept = drop_near_duplicates(table(rows, "doc_id long, text string, id string"))
+    assert kept.columns == ["doc_id", "text", "id"]
+    assert sorted(r.id for r in kept.collect()) == ["b", "c", "d", "f", "g"]
+
+
+def test_lower_similarity_links_more(table):
+    texts = {1: "a b c d e f g", 2: "a b c d v w x", 3: "p q r s t u v", 4: "y z"}
+    rows = table([(k, t, "x") for k, t in texts.items()], DOCS)
+    for percent in (30, 40, 50, 100):
+        found = near_duplicate_groups(rows, shingle=1, percent=percent).collect()
+        assert {r.doc_id: r.component_id for r in found} == grouped(texts, 1, percent)
+    texts = made_up_copies(seed=9)
+    rows = table([(k, t, "x") for k, t in texts.items()], DOCS)
+    found = near_duplicate_groups(rows, shingle=2, percent=40).collect()
+    assert {r.doc_id: r.component_id for r in found} == grouped(texts, 2, 40)
+
+
 def test_long_chain_is_one_component(spark, table):
     links = table([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     found = smallest_reachable(StepTables(spark, "test"), links).collect()
