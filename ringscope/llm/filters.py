@@ -30,12 +30,17 @@ def known(held: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (held[bits >> 6] >> (bits & 63)) & 1 == 1
 
 
-def with_keys_of(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` may occur in ``keys``: all that do, and few others."""
-    shared = rows.sparkSession.sparkContext.broadcast(bits_of(keys, F.xxhash64(key)))
+def key_filter(keys: DataFrame, key: str) -> Column:
+    """Whether the column ``key`` of other rows may occur in ``keys``; true for all that do."""
+    shared = keys.sparkSession.sparkContext.broadcast(bits_of(keys, F.xxhash64(key)))
 
     @F.arrow_udf("boolean")
     def occurs(hashes: pa.Array) -> pa.Array:
         return pa.array(known(shared.value, hashes.to_numpy()))
 
-    return rows.where(occurs(F.xxhash64(key)))
+    return occurs(F.xxhash64(key))
+
+
+def with_keys_of(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` may occur in ``keys``: all that do, and few others."""
+    return rows.where(key_filter(keys, key))

@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringscope.llm.components import smallest_reachable
-from ringscope.llm.filters import with_keys_of
+from ringscope.llm.filters import key_filter, with_keys_of
 from ringscope.llm.text import Words, binary_column, blocks, mix, words
 from ringscope.operators.util import StepTables
 
@@ -275,6 +275,16 @@ def _apart(members: DataFrame, load: Column, at_once: int) -> DataFrame:
                     F.inline(F.when(F.col("component") != F.col("main"), F.concat(left, right)).otherwise(right))))
 
 
+def _one_of_each(sketches: DataFrame, members: DataFrame, equal: DataFrame) -> DataFrame:
+    """The first sketch of each set with the number of its ``copies``. Only texts that may
+    have copies are looked up; the wide sketches of all others stay where they are."""
+    copied = equal.where("copies > 1").select("first", "copies")
+    may_be_copied = key_filter(members.join(copied, "first"), "id")
+    return (sketches.where(~may_be_copied).withColumn("copies", F.lit(1).cast("long"))
+            .unionByName(sketches.where(may_be_copied)
+                         .join(equal.select(F.col("first").alias("id"), "copies"), "id")))
+
+
 def _groups(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``id``, set size ``n`` and ``component``, the smallest id of its group, for every row
     of a written table with a unique ``id`` and a ``text``."""
@@ -284,7 +294,7 @@ def _groups(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                         .agg(F.min("id").alias("first"), F.count("*").alias("copies")))
     members = steps.write(sketches.select("id", "n", "fingerprint")
                           .join(equal.drop("copies"), ["n", "fingerprint"], "left").select("id", "n", "first"))
-    sets = steps.write(sketches.join(equal.select(F.col("first").alias("id"), "copies"), "id").drop("fingerprint"))
+    sets = steps.write(_one_of_each(sketches.where("n > 0").drop("fingerprint"), members, equal))
     early.close()
     shared = steps.write(_shared_values(sets, percent))
     around = steps.write(_around_typical(shared))
@@ -306,7 +316,9 @@ def _groups(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
 
     gathered = steps.write(around.select("id", "hub").join(sets.select("id", "n"), "id").join(groups, "id", "left")
                            .withColumn("component", F.coalesce("component", "id")))
-    close = steps.write(steps.write(_apart(gathered, F.lit(1), SKETCHES_AT_ONCE)).join(sets.select("id", "outline"), "id")
+    apart = steps.write(_apart(gathered, F.lit(1), SKETCHES_AT_ONCE))
+    outlines = with_keys_of(sets.select("id", "outline"), apart, "id")
+    close = steps.write(apart.join(outlines, "id")
                         .groupBy("hub", "i", "j").applyInArrow(close_by_sketch(percent), "hub long, id long").distinct())
     apart = steps.write(_apart(gathered.join(close, ["hub", "id"]), F.col("n"), SHINGLES_AT_ONCE))
     between = steps.write(apart.join(texts_of(apart.select("id")), "id").groupBy("hub", "i", "j")
