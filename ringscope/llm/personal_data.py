@@ -89,7 +89,7 @@ def pattern_matches(text: str) -> list[tuple[str, int, int]]:
 
 def _shape(word: str) -> int:
     """Slot for the look of a word: digits count, runs of letters do not."""
-    look = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", word[:64]))
+    look = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", word))
     return zlib.crc32(look.encode("utf-8", "replace")) % SHAPES
 
 

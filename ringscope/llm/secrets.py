@@ -40,13 +40,13 @@ SENSITIVE = {"password": 3.0, "passwd": 3.0, "pwd": 3.0, "passphrase": 3.0, "sec
 THRESHOLD = 4.0
 MIN_LENGTH = 6
 
-_NAME = r"[A-Za-z_][A-Za-z0-9_.-]{0,127}"
+_NAME = r"[A-Za-z_][A-Za-z0-9_.-]*+"
 _LEXEME = re.compile(
     rf"""(?<![A-Za-z0-9_.-])["']?(?P<target>{_NAME})["']?[ \t]*(?P<op>:=|=>|=(?!=)|:(?!:))[ \t]*"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|(?P<bare>[^\s"'#;,(){}\[\]]+))""",
+    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|(?P<braced>\$\{[^\s{}"']+\})|(?P<bare>[^\s"'#;,(){}\[\]]+))""",
     re.ASCII)
 _PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_REFERENCE = re.compile(rf"\$?\{{?({_NAME})\}}?$", re.ASCII)
+_REFERENCE = re.compile(rf"\$(?:({_NAME})|\{{({_NAME})\}})", re.ASCII)
 
 
 def name_score(name: str) -> float:
@@ -62,13 +62,20 @@ def randomness(literal: str) -> float:
 
 
 def assignments(text: str) -> Iterator[tuple[str, str, int, int]]:
-    """Name, literal and its place for every assignment, constants followed."""
+    """Name, literal and its place for every assignment. Constants are followed, written
+    as ``NAME``, ``$NAME`` or ``${NAME}``, the last two also inside double quotes. A reference
+    to a name without a literal is not a literal itself."""
     constants: dict[str, tuple[str, int, int]] = {}
     for m in _LEXEME.finditer(text):
-        group = next(g for g in ("double", "single", "bare") if m[g] is not None)
+        group = next(g for g in ("double", "single", "braced", "bare") if m[g] is not None)
         value = (m[group], *m.span(group))
-        if group == "bare" and (named := _REFERENCE.match(value[0])):
-            value = constants.get(named[1], value)
+        if group != "single" and (named := _REFERENCE.fullmatch(value[0])):
+            plain = value if group == "double" and named[1] else None  # may be a password that begins with $
+            value = constants.get(named[1] or named[2], plain)
+            if value is None:
+                continue
+        elif group == "bare":
+            value = constants.get(value[0], value)
         constants[m["target"]] = value
         yield m["target"], *value
 

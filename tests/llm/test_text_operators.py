@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ringscope.llm.chat import escape, read_back, training_windows, unescape
 from ringscope.llm.mixing import with_copies
 from ringscope.llm.outliers import quality_rules, text_statistics
+from ringscope.llm.personal_data import _shape
 from ringscope.llm.secrets import find_secrets
 from ringscope.llm.site_lines import drop_boilerplate, visible_lines
 
@@ -92,6 +93,24 @@ def test_secrets_follow_constants():
     assert find_secrets('title: "a long walk"; count = 100000') == []
 
 
+@pytest.mark.parametrize("text, literal", [
+    # Made up for the test: none of these is a real credential.
+    ('X = "aB3dE5gH7jK9"\nadmin_pwd=${X}', "aB3dE5gH7jK9"),
+    ('X=aB3dE5gH7jK9\nadmin_pwd: "$X"', "aB3dE5gH7jK9"),
+    ("pwd = '$X_literal9Zq'", "$X_literal9Zq"),
+    ("a-" * 300 + 'pwd = "aB3dE5gH7jK9"', "aB3dE5gH7jK9"),
+    ('pwd = "$aB3dE5gH7jK9"', "$aB3dE5gH7jK9"),
+    ("admin_pwd=${DB_PWD_LONG9}", None),
+    ('admin_pwd="${DB_PWD_LONG9}"', None),
+])
+def test_secrets_follow_references(text, literal):
+    assert [text[a:b] for _, a, b, _ in find_secrets(text)] == ([literal] if literal else [])
+
+
+def test_long_words_keep_their_shape():
+    assert _shape("a1" * 50) != _shape("a1" * 49)
+
+
 def test_statistics_of_repeated_words(table):
     draw = random.Random(1)
     texts = [" ".join(draw.choice("ab") for _ in range(n)) for n in range(0, 40, 3)] + [None, "x#\nx#\n \n \nx#"]
