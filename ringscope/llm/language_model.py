@@ -1,10 +1,16 @@
 """Language model whose counts live in a log-frequency Bloom filter.
 
-Word pairs are counted over the training texts. A pair seen n times goes into the
-filter once for every level up to 1 + log2(n), so its count, to a factor of two, is
-read by probing level after level until one is missing (Talbot and Osborne,
-"Smoothed Bloom Filter Language Models", 2007). Such counts, smoothed with the exact
-word frequencies, give the probability of each word after the one before it.
+Word pairs are counted over the training texts. A pair goes into the filter once for
+every level up to that of its count, so its level is read by probing one after another
+until one is missing (Talbot and Osborne, "Smoothed Bloom Filter Language Models",
+2007). Levels are single counts up to eight, then steps of a quarter. A level stands for
+the mean count of its pairs. Such counts, smoothed with the exact word frequencies, give
+the probability of each word after the one before it.
+
+The probabilities after a word add up to 1: the counts of its pairs add up to its own
+count, and the pairs that the filter is expected to find by mistake are part of the
+divisor. For a single word the sum is off by as much as its pairs above eight differ from
+the means of their levels, and its mistaken pairs from the expected number.
 
 The texts are read once and rewritten as blocks of about a megabyte, each with its own
 vocabulary. Counts are exchanged by block and hash range, so no task holds more than
@@ -33,8 +39,10 @@ from ringscope.operators.util import StepTables
 BLOCK_TEXT = 3 << 19
 END = np.uint64(0x2545F4914F6CDD1D)
 ADDED = 0.1  # to every word count
-BITS_PER_ENTRY = 12
-PROBES = 6
+BITS_PER_ENTRY = 16
+PROBES = 11
+# Smallest count of each level.
+LEVELS = np.concatenate([np.arange(1, 9), np.ceil(8 * 1.25 ** np.arange(1, 120))])
 RANGE_ENTRIES = 1 << 21
 # Largest part of the filter that is broadcast at once.
 PART_BYTES = 256 << 20
@@ -136,23 +144,28 @@ def _pairs_by_range(bits: int) -> Callable:
 
 def _probes(pairs: np.ndarray, level: int, size: np.ndarray | int) -> Iterator[np.ndarray]:
     """Bit positions of pairs (32-bit) at a level, in a filter of ``size`` bits."""
-    h = mix((pairs.astype(np.uint64) << np.uint64(6)) + np.uint64(level))
+    h = mix((pairs.astype(np.uint64) << np.uint64(8)) + np.uint64(level))
     first, step = h >> np.uint64(32), (h & np.uint64(0xFFFFFFFF)) | np.uint64(1)
     for i in range(PROBES):
         yield ((first + np.uint64(i) * step) % np.asarray(size, np.uint64)).astype(np.int64)
 
 
 def _filter_range(rows: pd.DataFrame) -> pd.DataFrame:
+    """The filter of a hash range, how likely it finds a pair by mistake, and the number
+    and summed counts of its pairs by level."""
     pairs = np.concatenate([np.frombuffer(p, np.uint32) for p in rows["pairs"]])
     counts = np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"]])
     distinct, places = np.unique(pairs, return_inverse=True)
-    levels = 1 + np.floor(np.log2(np.bincount(places, counts))).astype(int)
+    totals = np.bincount(places, counts)
+    levels = np.searchsorted(LEVELS, totals, "right")
     size = -(-int(levels.sum()) * BITS_PER_ENTRY // 8) * 8
     held = np.zeros(size, bool)
     for level in range(1, levels.max() + 1):
         for at in _probes(distinct[levels >= level], level, size):
             held[at] = True
-    return pd.DataFrame({"range": rows["range"][:1], "bits": [np.packbits(held, bitorder="little").tobytes()]})
+    return pd.DataFrame({"range": rows["range"][:1], "bits": [np.packbits(held, bitorder="little").tobytes()],
+                         "mistaken": [held.mean() ** PROBES], "pairs": [np.bincount(levels)],
+                         "seen": [np.bincount(levels, totals)]})
 
 
 def _part_of_filter(parts: dict[int, bytes], owned: np.ndarray) -> dict[str, np.ndarray]:
@@ -166,11 +179,11 @@ def _part_of_filter(parts: dict[int, bytes], owned: np.ndarray) -> dict[str, np.
     return {"held": np.frombuffer(b"".join(parts.values()), np.uint8), "size": size, "offset": offset, "owned": owned}
 
 
-def _seen_about(part: dict[str, np.ndarray], number: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """About how often pairs were seen: probe level after level until one is missing."""
-    short, levels = pairs.astype(np.uint32), np.zeros(len(pairs))
+def _level_of(part: dict[str, np.ndarray], number: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Levels of pairs, 0 for unknown ones: probe one after another until one is missing."""
+    short, levels = pairs.astype(np.uint32), np.zeros(len(pairs), int)
     left, level = np.flatnonzero(part["size"][number] > 0), 1
-    while len(left):
+    while len(left) and level <= len(LEVELS):
         found = np.ones(len(left), bool)
         for at in _probes(short[left], level, part["size"][number[left]]):
             at = at + part["offset"][number[left]]
@@ -178,12 +191,21 @@ def _seen_about(part: dict[str, np.ndarray], number: np.ndarray, pairs: np.ndarr
         left = left[found]
         levels[left] = level
         level += 1
-    # The middle of the counts that share a level.
-    return np.where(levels > 1, 0.75 * 2.0 ** levels, levels)
+    return levels
 
 
-def _scored(shared, bits: int, base: float) -> Callable:
-    """Scores of the texts of each block, as far as a part of the filter tells."""
+def _count_of_level(filter_: DataFrame) -> np.ndarray:
+    """Mean count of the pairs of each level; a level without pairs stands for its smallest count."""
+    means = np.concatenate([[0.0], LEVELS])
+    for row in (filter_.select(F.posexplode(F.arrays_zip("pairs", "seen")).alias("level", "of")).groupBy("level")
+                .agg(F.try_divide(F.sum("of.seen"), F.sum("of.pairs")).alias("mean")).where("mean > 0").toLocalIterator()):
+        means[row.level] = row.mean
+    return means
+
+
+def _scored(shared, bits: int, base: float, count_of_level: np.ndarray, mistaken: float) -> Callable:
+    """Scores of the texts of each block, as far as a part of the filter tells. ``mistaken``:
+    expected number of words that the filter takes for successors of a word by mistake."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -193,10 +215,11 @@ def _scored(shared, bits: int, base: float) -> Callable:
                 chance = (seen + ADDED) / base
                 pairs, back = np.unique(_pairs(vocabulary, places), return_inverse=True)
                 number = (pairs >> np.uint64(64 - bits)).astype(np.int64)
-                count = _seen_about(shared.value, number, pairs)[back]
+                count = count_of_level[_level_of(shared.value, number, pairs)][back]
                 before = np.concatenate([[seen[np.searchsorted(vocabulary, END)]], seen[places[:-1]]])
                 count = np.minimum(count, np.minimum(before, seen[places]))
-                smoothed = np.log10((count + SMOOTHING * chance[places]) / (before + SMOOTHING))
+                divisor = before + SMOOTHING + np.where(before > 0, mistaken, 0.0)
+                smoothed = np.log10((count + SMOOTHING * chance[places]) / divisor)
                 starts = np.concatenate([[0], np.cumsum(row["lengths"])[:-1]]).astype(np.int64)
                 sums = [np.add.reduceat(x, starts) for x in (
                     (seen > 0)[places].astype(np.int64), np.log10(chance)[places],
@@ -245,7 +268,10 @@ def score_texts(docs: DataFrame, held_out: Column, *, key: str = "doc_id", text:
     filter_ = steps.write(
         made.select("held_out", "lengths", "vocabulary", "places")
         .mapInArrow(_pairs_by_range(bits), "range int, pairs binary, counts binary")
-        .groupBy("range").applyInPandas(_filter_range, "range int, bits binary"))
+        .groupBy("range").applyInPandas(_filter_range, "range int, bits binary, mistaken double, "
+                                                              "pairs array<long>, seen array<double>"))
+    count_of_level = _count_of_level(filter_)
+    mistaken = distinct * (filter_.agg(F.sum("mistaken")).first()[0] or 0.0) / (1 << bits)
     parts: list[list[int]] = [[]]
     used = 0
     for row in filter_.select("range", F.length("bits").alias("n")).orderBy("range").toLocalIterator():
@@ -261,7 +287,7 @@ def score_texts(docs: DataFrame, held_out: Column, *, key: str = "doc_id", text:
         held = {r.range: bytes(r.bits) for r in filter_.where(F.col("range").isin(part)).toLocalIterator()}
         shared = spark.sparkContext.broadcast(_part_of_filter(held, owned))
         scores.append(counted.mapInArrow(
-            _scored(shared, bits, base),
+            _scored(shared, bits, base, count_of_level, mistaken),
             f"block long, place long, id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
     whole = scores[0]
     if len(scores) > 1:

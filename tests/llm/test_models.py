@@ -1,5 +1,6 @@
 """Classifier, language model and personal data: held-out accuracy and exact parts."""
 
+import itertools
 import math
 import random
 import re
@@ -66,6 +67,17 @@ def test_repeated_rows_keep_their_own_score(table):
     assert all(a[0] == b[0] and math.isclose(a[1], b[1]) for a, b in zip(whole, parts))
 
 
+def test_probabilities_of_all_texts_add_up_to_one(table):
+    # Short texts over three words; "new" stands for all words that training never saw.
+    draw = random.Random(8)
+    learnt = [" ".join(draw.choice("aab") + "x" for _ in range(draw.choice([0, 1, 1, 1, 2]))) for _ in range(3000)]
+    every = [" ".join(t) for n in range(7) for t in itertools.product(["ax", "bx", "new"], repeat=n)]
+    docs = [(0, t) for t in learnt] + [(1, t) for t in every]
+    found = score_texts(table(docs, DOCS), F.col("doc_id") == 1).where("held_out").collect()
+    assert len(found) == len(every)
+    assert math.isclose(sum(10 ** r.score for r in found), 1, abs_tol=0.002)
+
+
 def test_patterns_take_the_leftmost_match():
     # Made up for the test: fragments that nearly form addresses and numbers.
     draw = random.Random(6)
