@@ -15,6 +15,7 @@ is a group of its own.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +27,7 @@ WINDOW = 5
 # Ten documents for each statistic.
 MIN_GROUP = 40
 CORE = 0.75
-MAX_STEPS = 30
-# Change of the log determinant at which a group's estimate counts as settled.
+# Fall of the log determinant below which a group's estimate counts as settled.
 SETTLED = 0.02
 # Squared distance beyond which a document is an outlier. Text statistics have
 # heavier tails than the normal distribution, whose 0.999999 quantile is 33.
@@ -129,16 +129,20 @@ def with_distance(steps: StepTables, rows: DataFrame) -> DataFrame:
     state = steps.write(_estimates(medians.select(
         "group", *[F.col(n).alias(f"m_{i}") for i, n in enumerate(_NAMES)],
         *[(F.col(_NAMES[i]) * F.col(_NAMES[j])).alias(f"p_{i}_{j}") for i, j in _PAIRS])))
-    for _ in range(MAX_STEPS):
+    least = state.select("group", F.lit(math.inf).alias("least"))
+    # Ends by itself: the least determinant falls with every further step, and the floors of
+    # the deviations bound it from below.
+    while True:
         # Keep the closest share of each group and estimate from it alone.
         near = rows.join(state, "group").withColumn("distance", _distance())
         limits = steps.write(near.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")))
         core = near.join(limits, "group").where("distance <= limit").select("group", *_NAMES)
-        new = steps.write(_estimates(_moments(core)))
-        change = new.join(state.select("group", F.col("spread").alias("before")), "group")
-        state = new
-        if change.where(F.abs(F.col("spread") - F.col("before")) > SETTLED).isEmpty():
+        state = steps.write(_estimates(_moments(core)))
+        reached = steps.write(state.join(least, "group").select(
+            "group", F.least("least", "spread").alias("least"), (F.col("spread") < F.col("least") - SETTLED).alias("fell")))
+        if reached.where("fell").isEmpty():
             break
+        least = reached.drop("fell")
     near = rows.join(state, "group").withColumn("distance", _distance())
     scale = steps.write(near.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("median")))
     # Where half of a group is alike the floor of the deviations decides, not the median.
