@@ -176,10 +176,14 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no passage with a benchmark item."""
-    hit = benchmark_overlap(docs, benchmark).where("n_hit > 0").select("doc_id").distinct()
+    """The documents that share no passage with a benchmark item. Each is judged by its own
+    text, also where ids are null or repeated. Documents without text stay."""
+    digest = F.sha2("text", 256)
+    hit = (benchmark_overlap(docs.select(digest.alias("digest"), "text"), benchmark, key="digest")
+           .where("n_hit > 0").select(F.col("digest").alias("digest of hit text")).distinct())
     # Written first, so that the planner knows its size.
-    return docs.join(StepTables(docs.sparkSession, "contaminated").write(hit), "doc_id", "left_anti")
+    hit = StepTables(docs.sparkSession, "contaminated").write(hit)
+    return docs.join(hit, digest == F.col("digest of hit text"), "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

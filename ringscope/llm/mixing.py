@@ -82,8 +82,9 @@ def _tilts(steps: StepTables, sized: DataFrame, targets: DataFrame, cap: int) ->
 
 
 def with_copies(docs: DataFrame, targets: DataFrame, *, key: str = "doc_id", source: str = "source",
-                size: str = "size", base: Column | None = None, cap: int = CAP) -> DataFrame:
-    """Adds ``copies``, how many times the mix takes each document.
+                size: str = "size", base: Column | None = None, cap: int = CAP,
+                into: str = "copies") -> DataFrame:
+    """Adds the column ``into``: how many times the mix takes each document.
 
     ``targets``: ``source`` and ``target`` in the units of ``size``, at most
     ``cap`` times what the source has. ``base``: the rate a document would
@@ -139,7 +140,7 @@ def with_copies(docs: DataFrame, targets: DataFrame, *, key: str = "doc_id", sou
     more = F.coalesce((place <= chosen.end) | (F.col(key) == chosen.filler), F.lit(False))
     return (docs.join(plan, F.col(source).eqNullSafe(chosen.of), "left")
             .select(*[f"`{c}`" for c in docs.columns],
-                    (F.coalesce(whole, F.lit(0)) + more.cast("long")).alias("copies")))
+                    (F.coalesce(whole, F.lit(0)) + more.cast("long")).alias(into)))
 
 
 def ranked_weights(sizes: DataFrame, cycle: int = 3) -> DataFrame:
@@ -165,11 +166,14 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mix_corpus(docs: DataFrame) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, with the
-    number of the ``copy``."""
+    number of the ``copy``. Documents that have such a column keep it, and the
+    number goes into ``copy_2``, or the next name that is free."""
+    taken = {c.lower() for c in docs.columns}
+    name = next(n for n in ("copy", *(f"copy_{i}" for i in range(2, len(taken) + 3))) if n not in taken)
     sized = docs.withColumn("size of text", n_words(F.col("text")))
     steps = StepTables(docs.sparkSession, "mix-corpus")
     sizes = steps.write(sized.select("source", F.col("size of text").alias("size")))
     targets = weighted_targets(steps, steps.write(ranked_weights(sizes)))
-    return (with_copies(sized, targets, size="size of text").where("copies > 0")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .drop("size of text", "copies"))
+    return (with_copies(sized, targets, size="size of text", into="copies in mix").where("`copies in mix` > 0")
+            .withColumn(name, F.explode(F.sequence(F.lit(1), F.col("copies in mix"))))
+            .drop("size of text", "copies in mix"))

@@ -149,3 +149,11 @@ def test_drop_contaminated(table):
     kept = drop_contaminated(docs, table([(1, passage)], "item_id long, text string"))
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
     assert drop_contaminated(docs, table([], "item_id long, text string")).count() == 3
+
+
+def test_contaminated_texts_go_whatever_their_id(table):
+    passage = " ".join(STOCK[:12])
+    docs = table([(None, passage), (None, "clean words"), (4, passage), (4, "other words"), (5, None), (None, None)],
+                 "doc_id long, text string")
+    kept = drop_contaminated(docs, table([(1, passage)], "item_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, docs.where("text is null or text like '%words'").collect()))

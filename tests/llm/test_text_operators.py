@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringscope.llm.chat import escape, read_back, training_windows, unescape
-from ringscope.llm.mixing import with_copies
+from ringscope.llm.mixing import mix_corpus, weighted_targets, with_copies
 from ringscope.llm.outliers import quality_rules, text_statistics
 from ringscope.llm.personal_data import _shape
 from ringscope.llm.secrets import find_secrets
 from ringscope.llm.site_lines import drop_boilerplate, visible_lines
 
+from ringscope.operators.util import StepTables
+
 from .conftest import STOCK
 
 
@@ -63,6 +65,25 @@ def test_mix_meets_targets(table, weighted):
     assert all(abs(taken[s] - t) <= max(0.01 * t, 5) for s, t in targets.items())
 
 
+def test_shares_above_the_cap_go_to_the_others(spark, table):
+    steps = StepTables(spark, "test-targets")
+    # 1000 tokens by weight are 200, 400, 200 and 200, but no source goes above 3 times its own.
+    sources = table([("a", 10, 1), ("b", 100, 2), ("c", 890, 1), (None, 0, 1)], "source string, tokens long, weight int")
+    found = {r.source: r.target for r in weighted_targets(steps, sources).collect()}
+    assert found == {"a": 30, "b": 300, "c": 670, None: 0}
+
+
+def test_mix_keeps_columns_with_clashing_names(table):
+    rows = [(i, "abc"[i % 3], "word " * (i % 7 + 1), i, -i, i * i) for i in range(60)]
+    rows += [(None, None, None, 1, 2, 3), (60, "a", "", 1, 2, 3)]
+    schema = "doc_id long, source string, text string, copies long, Copy long, size long"
+    mixed = mix_corpus(table(rows, schema))
+    assert mixed.columns == ["doc_id", "source", "text", "copies", "Copy", "size", "copy_2"]
+    found = mixed.collect()
+    assert found and {tuple(r)[:6] for r in found} <= set(rows)
+    assert mix_corpus(table([], schema)).count() == 0
+
+
 def test_chat_windows_round_trip(table):
     # Made up for the test: turns that contain the marks of the template itself.
     texts = ["<|end|>", r"<\|text|> \\", "", None, "plain words " * 9, "<|turn|>assistant<|text|>no<|end|>"]
