@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 L, D, S, TS = T.LongType(), T.DoubleType(), T.StringType(), T.TimestampType()
+DAY, BYTES = T.DateType(), T.BinaryType()
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -51,6 +52,15 @@ RISK = _schema(
     ("pagerank_score", D), ("louvain_community", L), ("wcc_entity", L),
     ("risk_score", D), ("risk_level", S))
 
+# Tables behind the figures by day.
+SELLER_STATES = _schema(("node_id", L), ("day", DAY), ("risk_level", S), ("fraud_flag", L), ("bank_account", S))
+ACCOUNT_HOLDERS = _schema(("bank_account", S), ("day", DAY), ("change", L))
+KPI_HISTORY = _schema(
+    ("day", DAY), ("total_sellers", L), ("high_count", L), ("medium_count", L), ("low_count", L),
+    ("confirmed_fraud", L), ("suspicious_pairs", L))
+DAILY_SKETCHES = _schema(("dst", L), ("day", DAY), ("sellers", BYTES))
+WAREHOUSE_REACH = _schema(("node_id", L), ("day", DAY), ("approx_sellers", L))
+
 BASE_TABLES = {
     "sellers": SELLERS,
     "warehouses": WAREHOUSES,
