@@ -8,11 +8,12 @@ from ringscope.operators import fraud_model, investigation
 from ringscope.operators.components import connected_components
 from ringscope.operators.sellers import identity_star_edges, lifetime_links
 from ringscope.operators.util import materialize
-from ringscope.plans.graph_jobs import ORDER_GRAPH_EDGES_SQL, GraphInputs, table_root
-from ringscope.plans.inputs import CURRENT_SELLERS_SQL, current, table
+from ringscope.plans.graph_jobs import ORDER_GRAPH_EDGES_SQL, GraphInputs, publish_table, table_root
+from ringscope.plans.inputs import CURRENT_SELLERS_SQL, SELLER_RISK_MASTER_SQL, current, stored_risk, table
 from ringscope.sources.versioned import publish, read_latest
 
 CLEAN_ORDERS = "clean_orders"
+SELLER_HISTORY = "seller_history"
 
 
 def _clean(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -69,6 +70,18 @@ def lifetime_entities(spark: SparkSession, root: str) -> DataFrame:
         connected_components(today.select("node_id"), identity_star_edges(today)))
 
 
+def observed_return_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers rescored with the return rate that their orders show."""
+    return investigation.observed_return_risk(stored_risk(spark, root), _clean(spark, root)[0])
+
+
+def seller_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The periods of every seller's data; written as the history table, replacing the
+    previous version."""
+    return publish_table(spark, table_root(spark, out_dir, SELLER_HISTORY), SELLER_HISTORY,
+                         investigation.seller_history(table(spark, root, "sellers")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -144,3 +157,51 @@ t AS (SELECT coalesce(sum(weight), 0) AS m, coalesce(sum(weight) FILTER (a = b),
 SELECT CAST(m AS BIGINT) AS total_weight, CAST(i AS BIGINT) AS inside_weight,
        CASE WHEN m > 0 THEN i / m - (SELECT sum((d / (2.0e0 * m)) ** 2) FROM d) END AS modularity
 FROM t"""
+
+OBSERVED_RETURN_RISK_SQL = f"""
+WITH r AS ({SELLER_RISK_MASTER_SQL}),
+o AS (SELECT src AS node_id, count(*) AS order_count,
+             count(*) FILTER (return_claimed = 1) / count(*) AS observed_return_rate
+      FROM ({CLEAN_ORDERS_SQL}) WHERE return_claimed IS NOT NULL GROUP BY src),
+s AS (SELECT r.*, coalesce(order_count, 0) AS order_count, observed_return_rate,
+             (coalesce(observed_return_rate, return_rate) * 30.0e0 + pagerank_score * 20.0e0) + fraud_flag * 50.0e0 AS s
+      FROM r LEFT JOIN o USING (node_id))
+SELECT node_id, return_rate, risk_score, risk_level, order_count, observed_return_rate,
+       floor(s * 100.0e0 + 0.5e0 + 1e-9) / 100.0e0 AS observed_risk_score,
+       CASE WHEN s > 60 THEN 'HIGH' WHEN s > 30 THEN 'MEDIUM' ELSE 'LOW' END AS observed_risk_level
+FROM s"""
+
+
+def _plain_sql(column: str) -> str:
+    return f"translate(trim({column}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+def _one_spelling_sql(column: str) -> str:
+    return f"""
+  SELECT {_plain_sql(column)} AS same, {column} AS spelling FROM d WHERE {column} IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY {_plain_sql(column)} ORDER BY count(*) DESC, {column}) = 1"""
+
+
+# A row opens a period where its data differs from that of the row before, compared as text.
+SELLER_HISTORY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM sellers),
+platforms AS ({_one_spelling_sql("platform")}),
+cities AS ({_one_spelling_sql("city")}),
+s AS (
+  SELECT d.* REPLACE (p.spelling AS platform, c.spelling AS city) FROM d
+  LEFT JOIN platforms p ON p.same = {_plain_sql("platform")}
+  LEFT JOIN cities c ON c.same = {_plain_sql("city")}),
+one AS (
+  SELECT *, CAST((seller_name, platform, city, gst_number, bank_account, return_rate, reg_days_ago, fraud_flag)
+                 AS VARCHAR) AS data
+  FROM s QUALIFY row_number() OVER (
+    PARTITION BY node_id, loaded_at
+    ORDER BY seller_name DESC NULLS LAST, platform DESC NULLS LAST, city DESC NULLS LAST, gst_number DESC NULLS LAST,
+             bank_account DESC NULLS LAST, return_rate DESC NULLS LAST, reg_days_ago DESC NULLS LAST,
+             fraud_flag DESC NULLS LAST) = 1),
+opened AS (
+  SELECT * FROM one
+  QUALIFY data IS DISTINCT FROM lag(data) OVER (PARTITION BY node_id ORDER BY loaded_at))
+SELECT node_id, seller_name, platform, city, gst_number, bank_account, return_rate, reg_days_ago, fraud_flag,
+       loaded_at AS valid_from, lead(loaded_at) OVER (PARTITION BY node_id ORDER BY loaded_at) AS valid_to
+FROM opened"""

@@ -69,6 +69,8 @@ CASES = {
     "ring_case_files": (investigation.ring_case_files, investigation.RING_CASE_FILES_SQL),
     "alert_audit": (investigation.alert_audit, investigation.ALERT_AUDIT_SQL),
     "louvain_modularity": (investigation.louvain_modularity, investigation.LOUVAIN_MODULARITY_SQL),
+    "observed_return_risk": (investigation.observed_return_risk, investigation.OBSERVED_RETURN_RISK_SQL),
+    "seller_history": (investigation.seller_history, investigation.SELLER_HISTORY_SQL),
 }
 
 
