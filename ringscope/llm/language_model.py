@@ -3,13 +3,13 @@
 Word pairs are counted over the training texts. A pair goes into the filter once for
 every level up to that of its count, so its level is read by probing one after another
 until one is missing (Talbot and Osborne, "Smoothed Bloom Filter Language Models",
-2007). Levels are single counts up to eight, then steps of a quarter. A level stands for
+2007). Levels are single counts up to five, then steps of a half. A level stands for
 the mean count of its pairs. Such counts, smoothed with the exact word frequencies, give
 the probability of each word after the one before it.
 
 The probabilities after a word add up to 1: the counts of its pairs add up to its own
 count, and the pairs that the filter is expected to find by mistake are part of the
-divisor. For a single word the sum is off by as much as its pairs above eight differ from
+divisor. For a single word the sum is off by as much as its pairs above five differ from
 the means of their levels, and its mistaken pairs from the expected number.
 
 The texts are read once and rewritten as blocks of about a megabyte, each with its own
@@ -42,7 +42,7 @@ ADDED = 0.1  # to every word count
 BITS_PER_ENTRY = 16
 PROBES = 11
 # Smallest count of each level.
-LEVELS = np.concatenate([np.arange(1, 9), np.ceil(8 * 1.25 ** np.arange(1, 120))])
+LEVELS = np.concatenate([np.arange(1, 6), np.ceil(5 * 1.5 ** np.arange(1, 60))])
 RANGE_ENTRIES = 1 << 21
 # Largest part of the filter that is broadcast at once.
 PART_BYTES = 256 << 20
@@ -265,7 +265,8 @@ def score_texts(docs: DataFrame, held_out: Column, *, key: str = "doc_id", text:
                                                     .alias("totals")), "block")
 
     bits = _range_bits(tokens)
-    filter_ = steps.write(
+    early = StepTables(spark, "language-model-filter")
+    filter_ = early.write(
         made.select("held_out", "lengths", "vocabulary", "places")
         .mapInArrow(_pairs_by_range(bits), "range int, pairs binary, counts binary")
         .groupBy("range").applyInPandas(_filter_range, "range int, bits binary, mistaken double, "
@@ -289,6 +290,7 @@ def score_texts(docs: DataFrame, held_out: Column, *, key: str = "doc_id", text:
         scores.append(counted.mapInArrow(
             _scored(shared, bits, base, count_of_level, mistaken),
             f"block long, place long, id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
+    early.close()  # all of it is in the broadcasts
     whole = scores[0]
     if len(scores) > 1:
         for more in scores[1:]:
