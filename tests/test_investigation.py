@@ -4,7 +4,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from ringscope.operators import investigation
+from ringscope.operators import investigation, util
 from ringscope.operators.components import connected_components
 from ringscope.operators.fraud_model import fraud_probability
 from ringscope.operators.sellers import lifetime_links
@@ -71,3 +71,15 @@ def test_lifetime_links_survive_changes_and_spelling(spark):
     ids = sellers.select("node_id").distinct()
     found = connected_components(ids, lifetime_links(sellers)).collect()
     assert {r.node_id: r.component for r in found} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8}
+
+
+def test_orders_of_one_seller_are_merged_by_several_tasks(spark, monkeypatch):
+    orders = spark.createDataFrame([(1, 9, str(i % 200), 1.0, 0, 0, 0, i) for i in range(400)],
+                                   "src long, dst long, order_id string, order_value double, delivery_delay long, "
+                                   "return_claimed long, route_deviation long, loaded_at long")
+    sellers, warehouses = (spark.createDataFrame([(i,)], "node_id long") for i in (1, 9))
+    monkeypatch.setattr(util, "DEFAULT_BROADCAST_ROWS", 0)
+    clean, _ = investigation.split_orders(orders, sellers, warehouses)
+    rows = clean.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 200 and {r.copies for r in rows} == {2}
+    assert len({r.task for r in rows}) > 1
