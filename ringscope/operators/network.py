@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,11 +95,17 @@ def warehouse_degrees(warehouses: DataFrame, orders: DataFrame) -> DataFrame:
 
 def approx_warehouse_degrees(warehouses: DataFrame, orders: DataFrame,
                              rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct-seller estimate per warehouse."""
+    """HyperLogLog distinct-seller estimate per warehouse with relative error ``rsd``.
+
+    A sketch holds only as many entries as its warehouse has sellers until it is full, so
+    many small warehouses take little memory.
+    """
     ids = warehouses.select("node_id").where(F.col("node_id").isNotNull()).distinct()
+    # The error of 2^k registers is 1.04 / sqrt(2^k); a sketch can have 2^4 to 2^21.
+    k = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     deg = (orders.where(F.col("dst").isNotNull())
            .groupBy(F.col("dst").alias("node_id"))
-           .agg(F.approx_count_distinct("src", rsd).alias("approx_sellers")))
+           .agg(F.hll_sketch_estimate(F.hll_sketch_agg("src", k)).alias("approx_sellers")))
     return (ids.join(deg, "node_id", "left")
             .select("node_id",
                     F.coalesce("approx_sellers", F.lit(0)).cast("long").alias("approx_sellers")))

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from ringscope.operators import network
 from ringscope.operators.alerts import alert_digest
 from ringscope.operators.reports import score_quantiles
 from ringscope.plans.inputs import stored_risk
@@ -56,3 +57,12 @@ def test_approximate_counts_within_bounds(spark, tables_dir):
     est = nv.approx_network_size(spark, tables_dir).collect()[0]
     assert abs(est["approximate_nodes"] - size["node_count"]) <= 0.02 * size["node_count"]
     assert abs(est["approximate_edges"] - size["edge_count"]) <= 0.02 * size["edge_count"]
+
+
+def test_sketches_of_small_warehouses_stay_small(spark):
+    warehouses = spark.range(2000).withColumnRenamed("id", "node_id")
+    orders = spark.range(4000).selectExpr("id src", "id % 2000 dst")
+    counts = network.approx_warehouse_degrees(warehouses, orders)
+    assert {r.approx_sellers for r in counts.collect()} == {2}
+    # An aggregate with registers of a fixed size would need 12 kB for each warehouse.
+    assert "hll_sketch_agg" in counts._jdf.queryExecution().optimizedPlan().toString()
