@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringscope.functions import scoring
+from ringscope.operators.util import shuffled_if_large
 
 RISK_COLUMNS = ["node_id", "seller_name", "platform", "city", "return_rate",
                 "fraud_flag", "bank_account", "pagerank_score", "louvain_community",
@@ -31,8 +32,9 @@ def risk_master(current: DataFrame, ranks: DataFrame, communities: DataFrame,
     p = ranks.select("node_id", scoring.nan_to_null("pagerank").alias("pagerank_score"))
     c = communities.select("node_id", F.col("community").alias("louvain_community"))
     w = entities.select("node_id", F.col("component").alias("wcc_entity"))
-    joined = (s.join(p, "node_id", "left").join(c, "node_id", "left")
-              .join(w, "node_id", "left"))
+    joined = s
+    for feature in (p, c, w):
+        joined = joined.join(shuffled_if_large(feature), "node_id", "left")
     raw = scoring.raw_risk_score(F.col("return_rate"), F.col("pagerank_score"),
                                  F.col("fraud_flag"), weights)
     return (joined.withColumn("_raw", raw)
