@@ -83,3 +83,15 @@ def test_orders_of_one_seller_are_merged_by_several_tasks(spark, monkeypatch):
     rows = clean.withColumn("task", F.spark_partition_id()).collect()
     assert len(rows) == 200 and {r.copies for r in rows} == {2}
     assert len({r.task for r in rows}) > 1
+
+
+def test_large_sets_of_ids_are_not_broadcast_to_orders(spark, monkeypatch):
+    orders = spark.createDataFrame([(1, 9, "A", 5.0, 0, 1, 0, 2)], "src long, dst long, order_id string, "
+                                   "order_value double, delivery_delay long, return_claimed long, "
+                                   "route_deviation long, loaded_at long")
+    sellers, warehouses = (spark.createDataFrame([(i,)], "node_id long") for i in (1, 9))
+    monkeypatch.setattr(util, "DEFAULT_BROADCAST_ROWS", 0)
+    clean, _ = investigation.split_orders(orders, sellers, warehouses)
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan and "SortMergeJoin" not in plan
+    assert clean.count() == 1
