@@ -43,6 +43,15 @@ def test_ring_recall_takes_the_largest_share(spark):
     assert (row.members, row.entity_share, row.community_share) == ([1, 2, 3, 4], 1.0, 0.75)
 
 
+def test_ring_recall_sends_no_large_table_to_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(util, "DEFAULT_BROADCAST_ROWS", 3)
+    members = spark.createDataFrame([(1, 1), (1, 2)], "ring long, node_id long")
+    nodes = materialize(spark.range(1, 9).selectExpr("id AS node_id", "id AS component", "id % 2 AS community"))
+    found = investigation.ring_recall(members, nodes.drop("community"), nodes.drop("component"))
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert tuple(found.first()) == (1, [1, 2], 0.5, 0.5)
+
+
 def test_own_flag_has_no_part_in_probability(spark, data_root):
     root = f"{data_root}/sf0.001"
     sellers = materialize(current(spark, root))
