@@ -71,12 +71,22 @@ def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 pa.array([batch.column("id").slice(start, end - start)], pa.list_(batch.column("id").type)),
                 pa.array([held], pa.list_(pa.bool_())), pa.array([length], pa.list_(pa.int64())),
-                *(binary_column([x]) for x in (vocabulary, counts.astype(np.uint32), places.astype(small)))],
+                *(binary_column([x]) for x in (vocabulary, counts.astype(np.uint32))),
+                pa.array([_packed(places.astype(small))], pa.binary())],
                 ["ids", "held_out", "lengths", "vocabulary", "counts", "places"])
 
 
-def _places(vocabulary: np.ndarray, packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint16 if len(vocabulary) <= 1 << 16 else np.uint32).astype(np.int64)
+def _packed(places: np.ndarray) -> bytes:
+    """Places compressed: the lowest byte of all, then the next one of all. The high bytes are
+    few different ones, which shuffle files alone would not make use of."""
+    by_byte = np.ascontiguousarray(places.view(np.uint8).reshape(-1, places.itemsize).T)
+    return pa.compress(by_byte, codec="zstd", asbytes=True)
+
+
+def _places(vocabulary: np.ndarray, packed: bytes, tokens: int) -> np.ndarray:
+    kind = np.dtype(np.uint16 if len(vocabulary) <= 1 << 16 else np.uint32)
+    by_byte = np.frombuffer(pa.decompress(packed, tokens * kind.itemsize, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(by_byte.reshape(kind.itemsize, tokens).T).view(kind).ravel().astype(np.int64)
 
 
 def _pairs(vocabulary: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -131,8 +141,8 @@ def _pairs_by_range(bits: int) -> Callable:
             for row in batch.to_pylist():
                 vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
                 learnt = np.repeat(~np.array(row["held_out"]), row["lengths"])
-                pairs, counts = np.unique(_pairs(vocabulary, _places(vocabulary, row["places"]))[learnt],
-                                          return_counts=True)
+                places = _places(vocabulary, row["places"], len(learnt))
+                pairs, counts = np.unique(_pairs(vocabulary, places)[learnt], return_counts=True)
                 cut = _ranges(pairs, bits)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([c[0] for c in cut], pa.int32()),
@@ -210,7 +220,7 @@ def _scored(shared, bits: int, base: float, count_of_level: np.ndarray, mistaken
         for batch in batches:
             for row in batch.to_pylist():
                 vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-                places = _places(vocabulary, row["places"])
+                places = _places(vocabulary, row["places"], sum(row["lengths"]))
                 seen = np.concatenate([np.frombuffer(t["totals"], np.int64) for t in row["totals"]])
                 chance = (seen + ADDED) / base
                 pairs, back = np.unique(_pairs(vocabulary, places), return_inverse=True)

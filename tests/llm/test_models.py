@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ringscope.llm import quality
-from ringscope.llm.language_model import score_texts
+from ringscope.llm.language_model import _packed, _places, score_texts
 from ringscope.llm.personal_data import marginals, pattern_matches, personal_data
 
 from .conftest import STOCK
@@ -78,6 +78,15 @@ def test_probabilities_of_all_texts_add_up_to_one(table):
     assert math.isclose(sum(10 ** r.score for r in found), 1, abs_tol=0.002)
 
 
+def test_places_of_tokens_take_little_space():
+    # As in most texts, a few words are used most of the time.
+    places = np.random.default_rng(1).zipf(1.3, 200_000) % 60_000
+    for words, kind in ((60_000, np.uint16), (70_000, np.uint32)):
+        packed = _packed(places.astype(kind))
+        assert np.array_equal(_places(np.arange(words), packed, len(places)), places)
+        assert len(packed) < 1.6 * len(places)
+
+
 def test_patterns_take_the_leftmost_match():
     # Made up for the test: fragments that nearly form addresses and numbers.
     draw = random.Random(6)
