@@ -14,8 +14,8 @@ the means of their levels, and its mistaken pairs from the expected number.
 
 The texts are read once and rewritten as blocks of about a megabyte, each with its own
 vocabulary. Counts are exchanged by block and hash range, so no task holds more than
-a block or a range. The filter grows with the corpus. It is broadcast in parts of
-bounded size, each in a pass of its own, and a text's score is the sum over the passes.
+a block or some ranges. The filter grows with the corpus and never exists in one place: the
+pairs of each block go to the part of the filter that holds them, and their levels come back.
 
 Tokens are words parted by ASCII white space, A to Z in lower case, and one end mark
 for each text. A null or empty text is just the end mark.
@@ -44,15 +44,15 @@ PROBES = 11
 # Smallest count of each level.
 LEVELS = np.concatenate([np.arange(1, 6), np.ceil(5 * 1.5 ** np.arange(1, 60))])
 RANGE_ENTRIES = 1 << 21
-# Largest part of the filter that is broadcast at once.
-PART_BYTES = 256 << 20
+# Size of the part of the filter that one task builds and reads, if it has several hash ranges.
+PART_BYTES = 4 << 20
 # Weight of the word frequencies against the counts of pairs.
 SMOOTHING = 20.0
 
 
 def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts: keys, held-out flags and lengths, the sorted vocabulary
-    with its training counts, and the tokens as places in the vocabulary."""
+    """Blocks of texts: keys, held-out flags and lengths, size and steps of the sorted
+    vocabulary with its training counts, and the tokens as places in the vocabulary."""
     for batch in batches:
         texts = batch.column("text")
         for start, end in blocks(texts, BLOCK_TEXT):
@@ -71,28 +71,52 @@ def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 pa.array([batch.column("id").slice(start, end - start)], pa.list_(batch.column("id").type)),
                 pa.array([held], pa.list_(pa.bool_())), pa.array([length], pa.list_(pa.int64())),
-                *(binary_column([x]) for x in (vocabulary, counts.astype(np.uint32))),
-                pa.array([_packed(places.astype(small))], pa.binary())],
-                ["ids", "held_out", "lengths", "vocabulary", "counts", "places"])
+                pa.array([len(vocabulary)], pa.int64()), binary_column([counts.astype(np.uint32)]),
+                *(pa.array([_packed(x)], pa.binary()) for x in (_steps(vocabulary), places.astype(small)))],
+                ["ids", "held_out", "lengths", "words", "counts", "vocabulary", "places"])
 
 
-def _packed(places: np.ndarray) -> bytes:
-    """Places compressed: the lowest byte of all, then the next one of all. The high bytes are
-    few different ones, which shuffle files alone would not make use of."""
-    by_byte = np.ascontiguousarray(places.view(np.uint8).reshape(-1, places.itemsize).T)
-    return pa.compress(by_byte, codec="zstd", asbytes=True)
+def _by_byte(numbers: np.ndarray) -> np.ndarray:
+    """The lowest byte of all numbers, then the next one of all. The high bytes are few
+    different ones, which compression can't make use of where they stand between others."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T)
+
+
+def _from_bytes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    return pa.compress(_by_byte(numbers), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, count: int, kind: type) -> np.ndarray:
+    return _from_bytes(pa.decompress(packed, count * np.dtype(kind).itemsize, codec="zstd", asbytes=True), kind)
+
+
+def _steps(ascending: np.ndarray) -> np.ndarray:
+    """Differences of sorted numbers, which need fewer bytes; their running sum gives the numbers."""
+    return np.diff(ascending, prepend=ascending.dtype.type(0))
+
+
+def _vocabulary(row: dict) -> np.ndarray:
+    return np.cumsum(_unpacked(row["vocabulary"], row["words"], np.uint64), dtype=np.uint64)
 
 
 def _places(vocabulary: np.ndarray, packed: bytes, tokens: int) -> np.ndarray:
-    kind = np.dtype(np.uint16 if len(vocabulary) <= 1 << 16 else np.uint32)
-    by_byte = np.frombuffer(pa.decompress(packed, tokens * kind.itemsize, codec="zstd"), np.uint8)
-    return np.ascontiguousarray(by_byte.reshape(kind.itemsize, tokens).T).view(kind).ravel().astype(np.int64)
+    return _unpacked(packed, tokens, np.uint16 if len(vocabulary) <= 1 << 16 else np.uint32).astype(np.int64)
+
 
+def _pairs(vocabulary: np.ndarray, places: np.ndarray, bits: int) -> np.ndarray:
+    """Every token with the one before: their hash range, then 32 bits of their hash. Before
+    a text stands an end mark.
 
-def _pairs(vocabulary: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Hash of every token with the one before; before a text stands an end mark."""
+    Within a range 32 bits tell pairs apart; ranges multiply with the corpus, so the chance
+    of a clash stays the same."""
     here = vocabulary[places]
-    return mix(np.concatenate([[END], here[:-1]]) * np.uint64(0x9E3779B97F4A7C15) + here)
+    pairs = mix(np.concatenate([[END], here[:-1]]) * np.uint64(0x9E3779B97F4A7C15) + here)
+    return (pairs >> np.uint64(64 - bits) << np.uint64(32)) | (pairs & np.uint64(0xFFFFFFFF))
 
 
 def _ranges(hashes: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
@@ -110,7 +134,7 @@ def _words_by_range(bits: int) -> Callable:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                hashes = np.frombuffer(row["vocabulary"], np.uint64)
+                hashes = _vocabulary(row)
                 counts = np.frombuffer(row["counts"], np.uint32)
                 cut = _ranges(hashes, bits)
                 yield pa.RecordBatch.from_arrays([
@@ -134,115 +158,119 @@ def _total_words(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _pairs_by_range(bits: int) -> Callable:
-    """Counts of the training pairs. Within a range 32 bits of the hash tell pairs
-    apart; ranges multiply with the corpus, so the chance of a clash stays the same."""
+    """The distinct pairs of each block and how often its training texts have them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
+                vocabulary = _vocabulary(row)
                 learnt = np.repeat(~np.array(row["held_out"]), row["lengths"])
                 places = _places(vocabulary, row["places"], len(learnt))
-                pairs, counts = np.unique(_pairs(vocabulary, places)[learnt], return_counts=True)
-                cut = _ranges(pairs, bits)
+                pairs, at = np.unique(_pairs(vocabulary, places, bits), return_inverse=True)
+                counts = np.bincount(at[learnt], minlength=len(pairs)).astype(np.uint32)
+                cut = _ranges(pairs, 32)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([c[0] for c in cut], pa.int32()),
-                    binary_column([pairs[a:b].astype(np.uint32) for _, a, b in cut]),
-                    binary_column([counts[a:b].astype(np.uint32) for _, a, b in cut])],
-                    ["range", "pairs", "counts"])
+                    pa.array([c[0] for c in cut], pa.int32()), pa.array([row["block"]] * len(cut), pa.int64()),
+                    binary_column([_by_byte(_steps(pairs[a:b].astype(np.uint32))) for _, a, b in cut]),
+                    binary_column([_by_byte(counts[a:b]) for _, a, b in cut])],
+                    ["range", "block", "pairs", "counts"])
     return count
 
 
-def _probes(pairs: np.ndarray, level: int, size: np.ndarray | int) -> Iterator[np.ndarray]:
+def _probes(pairs: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
     """Bit positions of pairs (32-bit) at a level, in a filter of ``size`` bits."""
     h = mix((pairs.astype(np.uint64) << np.uint64(8)) + np.uint64(level))
     first, step = h >> np.uint64(32), (h & np.uint64(0xFFFFFFFF)) | np.uint64(1)
     for i in range(PROBES):
-        yield ((first + np.uint64(i) * step) % np.asarray(size, np.uint64)).astype(np.int64)
+        yield ((first + np.uint64(i) * step) % np.uint64(size)).astype(np.int64)
 
 
-def _filter_range(rows: pd.DataFrame) -> pd.DataFrame:
-    """The filter of a hash range, how likely it finds a pair by mistake, and the number
-    and summed counts of its pairs by level."""
-    pairs = np.concatenate([np.frombuffer(p, np.uint32) for p in rows["pairs"]])
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"]])
-    distinct, places = np.unique(pairs, return_inverse=True)
-    totals = np.bincount(places, counts)
-    levels = np.searchsorted(LEVELS, totals, "right")
-    size = -(-int(levels.sum()) * BITS_PER_ENTRY // 8) * 8
+def _filter_of(pairs: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The filter of a hash range, a flag for each bit."""
+    size = max(8, int(levels.sum()) * BITS_PER_ENTRY)
     held = np.zeros(size, bool)
     for level in range(1, levels.max() + 1):
-        for at in _probes(distinct[levels >= level], level, size):
+        for at in _probes(pairs[levels >= level], level, size):
             held[at] = True
-    return pd.DataFrame({"range": rows["range"][:1], "bits": [np.packbits(held, bitorder="little").tobytes()],
-                         "mistaken": [held.mean() ** PROBES], "pairs": [np.bincount(levels)],
-                         "seen": [np.bincount(levels, totals)]})
-
+    return held
 
-def _part_of_filter(parts: dict[int, bytes], owned: np.ndarray) -> dict[str, np.ndarray]:
-    """Some hash ranges of the filter side by side. ``owned`` flags the ranges
-    that this part answers for, also those without any pair."""
-    size, offset = np.zeros(len(owned), np.int64), np.zeros(len(owned), np.int64)
-    at = 0
-    for number, bits in parts.items():
-        size[number], offset[number] = 8 * len(bits), at
-        at += 8 * len(bits)
-    return {"held": np.frombuffer(b"".join(parts.values()), np.uint8), "size": size, "offset": offset, "owned": owned}
 
-
-def _level_of(part: dict[str, np.ndarray], number: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+def _level_of(held: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Levels of pairs, 0 for unknown ones: probe one after another until one is missing."""
-    short, levels = pairs.astype(np.uint32), np.zeros(len(pairs), int)
-    left, level = np.flatnonzero(part["size"][number] > 0), 1
+    levels = np.zeros(len(pairs), np.uint8)
+    left, level = np.arange(len(pairs)), 1
     while len(left) and level <= len(LEVELS):
         found = np.ones(len(left), bool)
-        for at in _probes(short[left], level, part["size"][number[left]]):
-            at = at + part["offset"][number[left]]
-            found &= (part["held"][at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+        for at in _probes(pairs[left], level, len(held)):
+            found &= held[at]
         left = left[found]
         levels[left] = level
         level += 1
     return levels
 
 
-def _count_of_level(filter_: DataFrame) -> np.ndarray:
+def _levels_of_range(rows: pd.DataFrame) -> pd.DataFrame:
+    """Levels of the pairs of each block, read from the filter of their hash range. The first row
+    also tells how likely the filter finds a pair by mistake, and the number and summed counts of
+    the range's pairs by level."""
+    pairs = [np.cumsum(_from_bytes(p, np.uint32), dtype=np.uint32) for p in rows["pairs"]]
+    distinct, places = np.unique(np.concatenate(pairs), return_inverse=True)
+    totals = np.bincount(places, np.concatenate([_from_bytes(c, np.uint32) for c in rows["counts"]]))
+    levels = np.searchsorted(LEVELS, totals, "right")
+    held = _filter_of(distinct, levels)
+    found = np.split(_level_of(held, distinct)[places], np.cumsum([len(p) for p in pairs])[:-1])
+    rest = [None] * (len(rows) - 1)
+    return pd.DataFrame({"block": rows["block"], "range": rows["range"], "levels": [x.tobytes() for x in found],
+                         "mistaken": [held.mean() ** PROBES, *rest], "pairs": [np.bincount(levels), *rest],
+                         "seen": [np.bincount(levels, totals), *rest]})
+
+
+def _levels_of_part(rows: pd.DataFrame) -> pd.DataFrame:
+    return pd.concat([_levels_of_range(of_range) for _, of_range in rows.groupby("range")])
+
+
+def _count_of_level(levels: DataFrame) -> np.ndarray:
     """Mean count of the pairs of each level; a level without pairs stands for its smallest count."""
     means = np.concatenate([[0.0], LEVELS])
-    for row in (filter_.select(F.posexplode(F.arrays_zip("pairs", "seen")).alias("level", "of")).groupBy("level")
+    for row in (levels.select(F.posexplode(F.arrays_zip("pairs", "seen")).alias("level", "of")).groupBy("level")
                 .agg(F.try_divide(F.sum("of.seen"), F.sum("of.pairs")).alias("mean")).where("mean > 0").toLocalIterator()):
         means[row.level] = row.mean
     return means
 
 
-def _scored(shared, bits: int, base: float, count_of_level: np.ndarray, mistaken: float) -> Callable:
-    """Scores of the texts of each block, as far as a part of the filter tells. ``mistaken``:
-    expected number of words that the filter takes for successors of a word by mistake."""
+def _scored(bits: int, base: float, count_of_level: np.ndarray, mistaken: float) -> Callable:
+    """Scores of the texts of each block. ``mistaken``: expected number of words that the
+    filter takes for successors of a word by mistake."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
+                vocabulary = _vocabulary(row)
                 places = _places(vocabulary, row["places"], sum(row["lengths"]))
                 seen = np.concatenate([np.frombuffer(t["totals"], np.int64) for t in row["totals"]])
                 chance = (seen + ADDED) / base
-                pairs, back = np.unique(_pairs(vocabulary, places), return_inverse=True)
-                number = (pairs >> np.uint64(64 - bits)).astype(np.int64)
-                count = count_of_level[_level_of(shared.value, number, pairs)][back]
+                levels = np.concatenate([np.frombuffer(t["levels"], np.uint8) for t in row["levels"]])
+                back = np.unique(_pairs(vocabulary, places, bits), return_inverse=True)[1]
+                count = count_of_level[levels][back]
                 before = np.concatenate([[seen[np.searchsorted(vocabulary, END)]], seen[places[:-1]]])
                 count = np.minimum(count, np.minimum(before, seen[places]))
                 divisor = before + SMOOTHING + np.where(before > 0, mistaken, 0.0)
                 smoothed = np.log10((count + SMOOTHING * chance[places]) / divisor)
                 starts = np.concatenate([[0], np.cumsum(row["lengths"])[:-1]]).astype(np.int64)
                 sums = [np.add.reduceat(x, starts) for x in (
-                    (seen > 0)[places].astype(np.int64), np.log10(chance)[places],
-                    np.where(shared.value["owned"][number][back], smoothed, 0.0))]
-                n = len(starts)
+                    (seen > 0)[places].astype(np.int64), np.log10(chance)[places], smoothed)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, row["block"], np.int64)), pa.array(np.arange(n)),
-                     pa.array(row["ids"], batch.schema.field("ids").type.value_type), pa.array(row["held_out"]),
+                    [pa.array(row["ids"], batch.schema.field("ids").type.value_type), pa.array(row["held_out"]),
                      pa.array(row["lengths"], pa.int64()), *map(pa.array, sums)],
-                    ["block", "place", "id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+                    ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
     return score
 
 
+def _by_block(answers: DataFrame, column: str) -> DataFrame:
+    """What the hash ranges tell each block, in the order of the ranges. It grows with the texts,
+    so it is joined without a broadcast."""
+    return (answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", column))).alias(column))
+            .hint("merge"))
+
+
 def score_texts(docs: DataFrame, held_out: Column, *, key: str = "doc_id", text: str = "text",
                 part_bytes: int = PART_BYTES) -> DataFrame:
     """Learn from the rows that are not ``held_out`` and score every row.
@@ -257,58 +285,33 @@ def score_texts(docs: DataFrame, held_out: Column, *, key: str = "doc_id", text:
     made = steps.write(
         docs.select(F.col(key).alias("id"), held_out.alias("held_out"), F.coalesce(text, F.lit("")).alias("text"))
         .mapInArrow(_tokenised, f"ids array<{id_type}>, held_out array<boolean>, lengths array<long>, "
-                                "vocabulary binary, counts binary, places binary")
+                                "words long, counts binary, vocabulary binary, places binary")
         .withColumn("block", F.monotonically_increasing_id()))
     entries, tokens, learnt = made.select(
-        F.coalesce(F.sum(F.length("vocabulary") / 8), F.lit(0)).cast("long"),
+        F.coalesce(F.sum("words"), F.lit(0)),
         F.coalesce(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)), F.lit(0)),
         F.coalesce(F.sum(F.aggregate(F.zip_with("lengths", "held_out", lambda n, h: F.when(h, 0).otherwise(n)),
                                      F.lit(0).cast("long"), lambda a, n: a + n)), F.lit(0))).first()
 
     totals = steps.write(
-        made.select("block", "vocabulary", "counts")
+        made.select("block", "words", "vocabulary", "counts")
         .mapInArrow(_words_by_range(_range_bits(entries)), "range int, block long, hashes binary, counts binary")
         .groupBy("range").applyInPandas(_total_words, "block long, range int, known long, totals binary"))
     distinct = totals.agg(F.sum("known")).first()[0] or 0
     base = learnt + ADDED * (distinct + 1)
-    counted = made.drop("counts").join(totals.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "totals")))
-                                                    .alias("totals")), "block")
 
     bits = _range_bits(tokens)
-    early = StepTables(spark, "language-model-filter")
-    filter_ = early.write(
-        made.select("held_out", "lengths", "vocabulary", "places")
-        .mapInArrow(_pairs_by_range(bits), "range int, pairs binary, counts binary")
-        .groupBy("range").applyInPandas(_filter_range, "range int, bits binary, mistaken double, "
-                                                              "pairs array<long>, seen array<double>"))
-    count_of_level = _count_of_level(filter_)
-    mistaken = distinct * (filter_.agg(F.sum("mistaken")).first()[0] or 0.0) / (1 << bits)
-    parts: list[list[int]] = [[]]
-    used = 0
-    for row in filter_.select("range", F.length("bits").alias("n")).orderBy("range").toLocalIterator():
-        if parts[-1] and used + row.n > part_bytes:
-            parts.append([])
-            used = 0
-        parts[-1].append(row.range)
-        used += row.n
-    scores = []
-    for i, part in enumerate(parts):
-        owned = np.zeros(1 << bits, bool)
-        owned[part[0] if i else 0:parts[i + 1][0] if i + 1 < len(parts) else None] = True
-        held = {r.range: bytes(r.bits) for r in filter_.where(F.col("range").isin(part)).toLocalIterator()}
-        shared = spark.sparkContext.broadcast(_part_of_filter(held, owned))
-        scores.append(counted.mapInArrow(
-            _scored(shared, bits, base, count_of_level, mistaken),
-            f"block long, place long, id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
-    early.close()  # all of it is in the broadcasts
-    whole = scores[0]
-    if len(scores) > 1:
-        for more in scores[1:]:
-            whole = whole.unionAll(more)
-        # By place, since rows may repeat a text and its id.
-        whole = whole.groupBy("block", "place").agg(
-            *[F.first(c).alias(c) for c in ("id", "held_out", "n_tokens", "n_known", "base_score")],
-            F.sum("score").alias("score"))
+    range_bytes = max(1, tokens * BITS_PER_ENTRY // 8 >> bits)
+    levels = steps.write(
+        made.select("block", "held_out", "lengths", "words", "vocabulary", "places")
+        .mapInArrow(_pairs_by_range(bits), "range int, block long, pairs binary, counts binary")
+        .groupBy(F.floor(F.col("range") / max(1, part_bytes // range_bytes)))
+        .applyInPandas(_levels_of_part, "block long, range int, levels binary, mistaken double, "
+                                        "pairs array<long>, seen array<double>"))
+    mistaken = distinct * (levels.agg(F.sum("mistaken")).first()[0] or 0.0) / (1 << bits)
+    whole = (made.drop("counts").join(_by_block(totals, "totals"), "block").join(_by_block(levels, "levels"), "block")
+             .mapInArrow(_scored(bits, base, _count_of_level(levels), mistaken),
+                         f"id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
     return whole.select(F.col("id").alias(key), "held_out", "n_tokens", "n_known",
                         F.lit(learnt).cast("long").alias("train_tokens"), "base_score", "score")
 

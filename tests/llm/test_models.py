@@ -40,7 +40,7 @@ def test_language_model_base_is_exact_and_model_is_better(table):
     phrases = [" ".join(draw.choice(STOCK) for _ in range(6)) for _ in range(30)]
     docs = [(i, " ".join(draw.choice(phrases) for _ in range(8)).title()) for i in range(150)] + [(200, None), (201, "new")]
     held = F.col("doc_id") % 5 == 0
-    # A tiny part size sends the filter out in several passes.
+    # With a tiny part size every hash range of the filter is a part of its own.
     for size in (1 << 20, 8):
         found = score_texts(table(docs, DOCS), held, part_bytes=size).collect()
         tokens = {i: [*(t or "").lower().split(), None] for i, t in docs}
@@ -67,6 +67,14 @@ def test_repeated_rows_keep_their_own_score(table):
     assert all(a[0] == b[0] and math.isclose(a[1], b[1]) for a, b in zip(whole, parts))
 
 
+def test_filter_is_not_gathered_for_a_broadcast(spark, table, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the filter grows with the texts")
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", refuse)
+    docs = table([(i, f"river stone {i % 7}") for i in range(50)], DOCS)
+    assert score_texts(docs, F.col("doc_id") % 5 == 0).where("score < 0").count() == 50
+
+
 def test_probabilities_of_all_texts_add_up_to_one(table):
     # Short texts over three words; "new" stands for all words that training never saw.
     draw = random.Random(8)
